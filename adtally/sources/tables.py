@@ -18,14 +18,32 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one task per core.
+
+    Parquet splits a file only between row groups, so a small export stored as one row group
+    is decoded by a single task. When the scan has fewer partitions than the cluster has
+    cores, the rows are dealt round-robin to that many partitions first; a large export
+    already scans in many tasks and is left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event topic as exported from the broker: one row per message read (copies included)."""
-    return spark.read.schema(model.TOPIC_SCHEMA).parquet(table_path(data_dir, "topic_messages"))
+    return spread(
+        spark.read.schema(model.TOPIC_SCHEMA).parquet(table_path(data_dir, "topic_messages"))
+    )
 
 
 def read_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad server's request log (lines shipped twice appear twice)."""
-    return spark.read.schema(model.REQUEST_SCHEMA).parquet(table_path(data_dir, "report_requests"))
+    return spread(
+        spark.read.schema(model.REQUEST_SCHEMA).parquet(table_path(data_dir, "report_requests"))
+    )
 
 
 def read_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
