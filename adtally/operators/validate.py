@@ -147,7 +147,7 @@ def quarantined(messages: DataFrame) -> DataFrame:
 
 
 def fail_on_invalid(classified: DataFrame) -> DataFrame:
-    """Parity mode: raise at the first invalid message instead of quarantining it.
+    """Fail-fast mode: raise at the first invalid message instead of quarantining it.
 
     The check is an expression evaluated on the executors, so the job stops as soon as a task
     meets an invalid record; skipped literal nulls pass.
