@@ -124,14 +124,18 @@ def distinct_records(messages: DataFrame, *, streaming_dedupe: bool = False) ->
 EVENT_COLUMNS = ("topic", "partition", "offset", "timestamp", *model.EVENT_FIELDS)
 
 
-def valid_events(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
-    """Decoded valid events, one row per distinct record.
+def valid_events(
+    messages: DataFrame, *, dedupe: bool = True, fields: tuple[str, ...] = model.EVENT_FIELDS
+) -> DataFrame:
+    """Decoded valid events, one row per distinct record, with the ids in ``fields``.
 
     Classification is a projection, so copies are removed after it, on the narrow decoded
-    columns: the shuffle carries six short ids instead of the raw message bytes.
+    columns: the shuffle carries the record key, the timestamp and the ids a report needs
+    instead of the raw message bytes.
     """
     classified = classify_messages(messages)
-    events = keep_rows(classified, F.col("status") == VALID, list(EVENT_COLUMNS))
+    columns = ["topic", "partition", "offset", "timestamp", *fields]
+    events = keep_rows(classified, F.col("status") == VALID, columns)
     return distinct_records(events) if dedupe else events
 
 

@@ -17,9 +17,11 @@ from adtally.operators import validate as V
 from adtally.sources.tables import read_topic_messages
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid events of the topic export, one per distinct record."""
-    return V.valid_events(read_topic_messages(spark, data_dir))
+def events(
+    spark: SparkSession, data_dir: str, fields: tuple[str, ...] = model.EVENT_FIELDS
+) -> DataFrame:
+    """Valid events of the topic export, one per distinct record, with the ids in ``fields``."""
+    return V.valid_events(read_topic_messages(spark, data_dir), fields=fields)
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +47,15 @@ def missing_key_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed events lacking keyed ids, with the names of the missing ids in event order."""
     classified = V.classify_messages(read_topic_messages(spark, data_dir))
     return V.distinct_records(
-        classified.where(F.col("reason") == "missing_key").select(
-            "topic", "partition", "offset", "missing"
+        V.keep_rows(
+            classified, F.col("reason") == "missing_key", ["topic", "partition", "offset", "missing"]
         )
     )
 
 
 def tumbling_window_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute window [start, end) of every valid event's message timestamp."""
-    return events(spark, data_dir).select(
+    return events(spark, data_dir, ()).select(
         "topic",
         "partition",
         "offset",
@@ -64,12 +66,12 @@ def tumbling_window_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five minute reports from one scan, as one long table of counts."""
-    return C.minute_counts(events(spark, data_dir))
+    return C.minute_counts(events(spark, data_dir, model.KEYED_FIELDS))
 
 
 def _branch(field: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return C.dimension_counts(events(spark, data_dir), field)
+        return C.dimension_counts(events(spark, data_dir, (field,)), field)
 
     job.__name__ = f"count_by_{field}"
     job.__doc__ = f"Events per {field} per UTC minute: the {field} branch of the minute report."
@@ -85,7 +87,7 @@ count_by_connection = _branch("connectionId")
 
 def publisher_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per publisherId per minute; events without a publisherId are not counted."""
-    ev = events(spark, data_dir).where(F.col("publisherId").isNotNull())
+    ev = events(spark, data_dir, ("publisherId",)).where(F.col("publisherId").isNotNull())
     return C.dimension_counts(ev, "publisherId")
 
 
