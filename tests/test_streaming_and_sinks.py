@@ -141,3 +141,30 @@ def test_folder_writer_rerun_overwrites(tmp_path):
     files = [f for f in os.listdir(tmp_path) if f.endswith(".json")]
     assert files == ["part-00000-batch-000000.json"]
     assert normalise_rows([(1,)]) == Counter({(1,): 1})
+
+
+def test_stream_tap_observes_without_changing_the_report(spark, data_dir_small, tmp_path):
+    from adtally.sources import topic as S
+    from adtally.sources.tables import read_topic_messages
+
+    folder, clock = str(tmp_path / "topic"), str(tmp_path / "clock")
+    export = read_topic_messages(spark, data_dir_small)
+    S.append_to_replay(export, folder)
+    last = export.agg(F.max("timestamp")).first()[0]
+    S.write_clock_mark(spark, clock, last + dt.timedelta(hours=25))
+    stored = {}
+    for tap in (False, True):
+        out, ck = str(tmp_path / f"out{tap}"), str(tmp_path / f"ck{tap}")
+        counts = event_time_counts(
+            S.read_topic_stream(spark, folder=folder), S.read_clock_stream(spark, folder=clock), tap=tap
+        )
+        q = start_report_stream(counts, out, ck)
+        q.awaitTermination()
+        stored[tap] = spark_rows(read_stored(spark, out))
+        if tap:
+            seen = [p["observedMetrics"]["event_tap"] for p in q.recentProgress
+                    if "event_tap" in p.get("observedMetrics", {})]
+            assert sum(m["records"] for m in seen) == export.count()
+            assert all(m["records"] == m["valid_events"] + m["invalid_messages"] + m["skipped_nulls"]
+                       for m in seen)
+    assert stored[True] == stored[False]
