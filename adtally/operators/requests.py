@@ -77,13 +77,13 @@ def query_parameters(requests: DataFrame) -> DataFrame:
 
 def accepted_events(requests: DataFrame) -> DataFrame:
     """seq, arrival_ts and the six event fields of every accepted report request."""
-    judged = with_acceptance(requests)
-    return keep_rows(judged, F.col("reason").isNull(), ["seq", "arrival_ts", *model.EVENT_FIELDS])
+    assessed = with_acceptance(requests)
+    return keep_rows(assessed, F.col("reason").isNull(), ["seq", "arrival_ts", *model.EVENT_FIELDS])
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
-    judged = with_acceptance(requests)
-    return keep_rows(judged, F.col("reason").isNotNull(), ["seq", "arrival_ts", "reason"])
+    assessed = with_acceptance(requests)
+    return keep_rows(assessed, F.col("reason").isNotNull(), ["seq", "arrival_ts", "reason"])
 
 
 def parameter_census(requests: DataFrame) -> DataFrame:

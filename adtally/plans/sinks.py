@@ -246,11 +246,11 @@ def requests_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = new_run_dir(spark, "ingest")
     reports = Q.report_requests(read_report_requests(spark, data_dir))
-    judged = Q.with_acceptance(reports).checkpoint()
-    accepted = judged.where(F.col("reason").isNull()).select(
+    assessed = Q.with_acceptance(reports).checkpoint()
+    accepted = assessed.where(F.col("reason").isNull()).select(
         "seq", "arrival_ts", J.encode_event().alias("value")
     )
-    judged.where(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "url").write.parquet(
+    assessed.where(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "url").write.parquet(
         os.path.join(root, "quarantine")
     )
     S.publish(accepted, folder=os.path.join(root, "topic"))

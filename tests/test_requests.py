@@ -59,7 +59,7 @@ def report_requests(data_dir):
     return out
 
 
-def judge(pairs):
+def reject_reason(pairs):
     names = [n for n, _ in pairs]
     for p in PARAMS:
         if names.count(p) > 1 or any(n.startswith(p + "[") for n in names):
@@ -96,7 +96,7 @@ def test_accept_and_reject(spark, case):
     data_dir, reqs = case
     accepted, rejected = [], []
     for seq, ts, pairs in reqs:
-        reason = judge(pairs)
+        reason = reject_reason(pairs)
         if reason:
             rejected.append((seq, ts, reason))
         else:
@@ -122,7 +122,7 @@ def test_requests_to_topic_publishes_accepted_events(spark, case):
     data_dir, reqs = case
     got = {r["seq"]: r["value"] for r in sinks.requests_to_topic(spark, data_dir).collect()}
     for seq, _, pairs in reqs:
-        if judge(pairs) is None:
+        if reject_reason(pairs) is None:
             d = dict(pairs)
             obj = {PARAMS[p]: d[p] for p in PARAMS if p in d}
             assert got[seq] == json.dumps(obj, ensure_ascii=False, separators=(",", ":"))
