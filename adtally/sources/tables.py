@@ -26,8 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     cores, the rows are dealt round-robin to that many partitions first; a large export
     already scans in many tasks and is left untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
