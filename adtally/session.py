@@ -7,11 +7,10 @@ local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -43,24 +42,31 @@ def _is_local(spark: SparkSession) -> bool:
 
 def shared_dir(spark: SparkSession) -> str:
     """The checkpoint root from the session; a local session without one gets a temp folder."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_CONF, None
-    )
-    if not root:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+        return root
+    if context.getCheckpointDir() is None:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder on shared storage before running this job"
             )
-        root = tempfile.mkdtemp(prefix="adtally-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="adtally-"))
+    return context.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint root."""
-    path = os.path.join(shared_dir(spark), "adtally", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder for one run of a job, under the shared root; Spark creates it."""
+    return f"{shared_dir(spark).rstrip('/')}/adtally/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written to the shared folder and read back.
+
+    This cuts the lineage, as a checkpoint does, and later steps read only the columns they use.
+    """
+    path = f"{new_run_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
