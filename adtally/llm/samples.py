@@ -22,12 +22,17 @@ def training_texts(
     narrow label table; only the chosen texts are then read, so what reaches the driver is bounded
     by the number of labels.
     """
+    known = labels.where(~held_out() & F.col(label).isNotNull()).select(
+        "doc_id", label, F.xxhash64(F.col("doc_id").cast("string")).alias("mixed")
+    )
+    # Only the lowest hashes are ranked, about four times as many as needed, however common a label is.
+    sizes = known.groupBy(label).agg((F.lit(4.0 * per_label) / F.count("*")).alias("share"))
+    low = known.join(F.broadcast(sizes), label).where(F.col("mixed") / 2.0**64 + 0.5 <= F.col("share"))
     order = Window.partitionBy(label).orderBy("mixed", "doc_id")
     chosen = (
-        labels.where(~held_out() & F.col(label).isNotNull())
-        .select("doc_id", label, F.xxhash64(F.col("doc_id").cast("string")).alias("mixed"))
-        .withColumn("place", F.row_number().over(order))
+        low.withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= per_label)
+        .drop("share", "place")
     )
     rows = (
         documents.select("doc_id", "text")
