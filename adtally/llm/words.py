@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20  # text that one task holds in arrays at a time (or one whole longer text)
+SLICE_BYTES = 2 << 20  # text that one task holds in arrays at a time (or one whole longer text)
 _HASH_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
