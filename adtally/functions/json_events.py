@@ -82,6 +82,10 @@ def object_member_names(text: Column) -> Column:
     return F.json_object_keys(text)
 
 
+# The leading flat JSON object; a brace inside a string doesn't end it.
+FIRST_OBJECT = r'''^[^{]*\{(?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+\}'''
+
+
 def json_type(variant: Column) -> Column:
     """The JSON type of a variant id: STRING, BOOLEAN, VOID (JSON null), ARRAY<..>, a number type."""
     return F.schema_of_variant(variant)
@@ -95,9 +99,10 @@ def id_text(variant: Column, type_name: Column, text: Column, field: str) -> Col
     """The id as text. Strings are unescaped; numbers keep the digits as written in the message.
 
     Spark normalises numbers when it parses them (``1.50`` becomes ``1.5``), so for a numeric id
-    the last ``"field": number`` token of the raw text is used instead.
+    the last ``"field": number`` token of the message's first object is used instead.
     """
     as_string = F.variant_get(variant, "$", "string")
+    text = F.regexp_extract(text, FIRST_OBJECT, 0)
     number_token = F.element_at(
         F.regexp_extract_all(text, F.lit(rf'"{field}"{_WS}:{_WS}(-?[0-9][0-9.eE+\-]*)'), F.lit(1)),
         -1,

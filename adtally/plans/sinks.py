@@ -18,7 +18,7 @@ from adtally.operators import counts as C
 from adtally.operators import documents as D
 from adtally.operators import requests as Q
 from adtally.plans.topic_reports import events
-from adtally.session import new_run_dir
+from adtally.session import new_run_dir, path_exists
 from adtally.sources import topic as S
 from adtally.sources.tables import read_dimension_map, read_report_documents, read_report_requests
 from adtally.streaming import delivery
@@ -74,7 +74,7 @@ def _sink_collection(field: str):
         docs = collection_documents(C.minute_counts(events(spark, data_dir)), field)
         delivery.deliver(docs, lambda: delivery.JsonLinesFolderWriter(folder))
         schema = f"`{field}` string, inventory_count double, createdAt bigint"
-        if not os.path.isdir(folder):
+        if not path_exists(spark, folder):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).json(folder)
 
@@ -118,7 +118,7 @@ def batched_retried_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = all_documents(C.minute_counts(events(spark, data_dir)))
     delivery.deliver(docs, lambda: CollectionFolderWriter(root))
     schema = "key string, inventory_count double, createdAt bigint, collection string"
-    if not os.path.isdir(root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(root).select(
         "collection", "key", "inventory_count", "createdAt"
@@ -136,9 +136,9 @@ def upsert_counts(spark: SparkSession, table: str, batch: DataFrame) -> None:
     batch's rows, so replaying a batch leaves the table as it was.
     """
     batch = batch.withColumn("hour", F.date_trunc("hour", "window_start"))
-    if os.path.isdir(table):
+    if path_exists(spark, table):
         hours = batch.select("hour").distinct()
-        existing = spark.read.parquet(table).join(F.broadcast(hours), "hour", "left_semi")
+        existing = spark.read.parquet(table).join(hours, "hour", "left_semi")
         kept = existing.join(batch.select(*COUNT_KEY), list(COUNT_KEY), "left_anti")
         merged = kept.unionByName(batch.select(*existing.columns))
     else:
@@ -171,7 +171,7 @@ def idempotent_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert_counts(spark, table, b)
     for b in batches[1::2]:
         upsert_counts(spark, table, b)
-    if not os.path.isdir(table):
+    if not path_exists(spark, table):
         return spark.createDataFrame([], model.COUNTS_SCHEMA)
     return spark.read.parquet(table).select(*[f.name for f in model.COUNTS_SCHEMA.fields])
 
@@ -195,6 +195,8 @@ def replace_minutes(
     keep = stored.where(touched_hours & ~in_range)
     fresh = recount.where(in_range).withColumn("hour", F.date_trunc("hour", "window_start"))
     merged = keep.unionByName(fresh.select(*keep.columns))
+    name = F.date_format("hour", "yyyy-MM-dd HH:mm:ss").alias("name")
+    touched = stored.where(touched_hours).select("hour", name).distinct().collect()
     staging = table + "-staging-" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
     merged.write.mode("overwrite").parquet(staging)
     (
@@ -204,6 +206,12 @@ def replace_minutes(
         .partitionBy("hour")
         .parquet(table)
     )
+    # An hour that the recount leaves without rows is not in the merged table, so it is cleared here.
+    filled = {r["hour"] for r in spark.read.parquet(staging).select("hour").distinct().collect()}
+    nothing = spark.read.parquet(staging).drop("hour").limit(0)
+    for hour in touched:
+        if hour["hour"] not in filled:
+            nothing.write.mode("overwrite").parquet(f"{table}/hour={hour['name'].replace(':', '%3A')}")
 
 
 def backfill_time_range(
