@@ -36,10 +36,18 @@ _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
 def windows(text: str | None) -> list[bytes]:
-    """The text in lower case, eight words at a time."""
+    """The text in lower case, eight words at a time.
+
+    The last window reaches back to be full, and a shorter text is repeated: zstandard leaves a very
+    short input uncompressed, which would hide what a dictionary saves.
+    """
     words = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
     step = WINDOW_WORDS
-    return [b" %b " % b" ".join(words[i : i + step]) for i in range(0, len(words), step)]
+    if 0 < len(words) < step:
+        words = (words * step)[:step]
+    last = max(len(words) - step, 0)
+    starts = [min(i, last) for i in range(0, len(words), step)]
+    return [b" %b " % b" ".join(words[i : i + step]) for i in starts]
 
 
 def _bare_words(text: str) -> set[bytes]:
