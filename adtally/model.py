@@ -84,6 +84,15 @@ DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
+WRITE_SCHEMA = T.StructType(
+    [
+        T.StructField("write_id", T.LongType()),
+        T.StructField("document_id", T.StringType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
 EVENT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in EVENT_FIELDS])
 
 COUNTS_SCHEMA = T.StructType(

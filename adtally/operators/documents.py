@@ -116,3 +116,47 @@ def reconcile_with_recount(docs: DataFrame, events: DataFrame) -> DataFrame:
         recount_v.alias("recounted"),
         (stored_v - recount_v).alias("difference"),
     )
+
+
+def inventory_per_publisher(docs: DataFrame, events: DataFrame) -> DataFrame:
+    """publisherId, publisher_channels, inventory_total of the stored publisherChannel documents.
+
+    Documents never keep the publisher. A publisher channel belongs to the publisher seen with it in
+    most events (on a tie, the smallest id); channels that belong to nobody share a null publisher.
+    """
+    seen = (
+        events.where(F.col("publisherId").isNotNull())
+        .groupBy("publisherChannelId", "publisherId")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    owners = seen.groupBy(F.col("publisherChannelId").alias("key")).agg(
+        F.min(F.struct(-F.col("n"), "publisherId"))["publisherId"].alias("publisherId")
+    )
+    per_channel = (
+        distinct_writes(docs.where(F.col("collection") == "publisherChannel"))
+        .groupBy("key")
+        .agg(F.sum("inventory_count").alias("total"))
+    )
+    return per_channel.join(owners, "key", "left").groupBy("publisherId").agg(
+        F.count("key").alias("publisher_channels"), F.sum("total").alias("inventory_total")
+    )
+
+
+def write_lag(docs: DataFrame, writes: DataFrame) -> DataFrame:
+    """Per collection and minute: documents written and their mean, 95th-percentile and longest lag.
+
+    The lag runs from the end of the minute to the store's confirmation. Lines shipped twice count
+    once; lines without a stored document, and documents without a line, don't count.
+    """
+    lag = (F.unix_millis("written_at") - F.unix_millis("window_end")).cast("double")
+    lines = writes.distinct().select(F.col("document_id").alias("_id"), "window_end", lag.alias("lag"))
+    return (
+        lines.join(docs.select("_id", "collection"), "_id")
+        .groupBy("collection", "window_end")
+        .agg(
+            F.count(F.lit(1)).alias("documents"),
+            F.avg("lag").alias("mean_lag_ms"),
+            F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY lag)").alias("p95_lag_ms"),
+            F.max("lag").alias("max_lag_ms"),
+        )
+    )

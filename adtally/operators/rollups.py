@@ -12,6 +12,7 @@ Every function is DataFrame -> DataFrame. Two rules keep them safe on skewed dat
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -336,4 +337,31 @@ def events_per_minute(classified_records: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["long_events"]
+CUBE_FIELDS = ("publisherId", "channelId", "adsSourceId")
+
+
+def inventory_cube(events: DataFrame, fields: Sequence[str] = CUBE_FIELDS) -> DataFrame:
+    """hour_start, level, the ids and inventory_count for every subset of ``fields``.
+
+    ``level`` names the fields of the subset, joined by commas; ids outside it are null. An absent id
+    inside the subset is a group of its own. Events are counted once at the finest level, and only
+    those counts are fanned out to the other levels.
+    """
+    finest = events.groupBy(hour_start("timestamp").alias("hour_start"), *fields).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    subsets = [s for size in range(len(fields) + 1) for s in combinations(fields, size)]
+    levels = F.array(
+        *[
+            F.struct(
+                F.lit(",".join(s)).alias("level"),
+                *[(F.col(f) if f in s else F.lit(None).cast("string")).alias(f) for f in fields],
+            )
+            for s in subsets
+        ]
+    )
+    return (
+        finest.select("hour_start", "n", F.inline(levels))
+        .groupBy("hour_start", "level", *fields)
+        .agg(F.sum("n").cast("double").alias("inventory_count"))
+    )

@@ -107,17 +107,14 @@ def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame
     return df.select(F.inline(F.when(condition, F.array(row))))
 
 
-def distinct_records(messages: DataFrame, *, streaming_dedupe: bool = False) -> DataFrame:
+def distinct_records(messages: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset): an export may hold a record more than once.
 
     Rows equal in the record key are copies, equal in every column, and every column here is a
     function of the record; so a hash ``distinct`` over the (narrow) columns removes exactly the
     copies. It runs as a hash aggregate with a map-side pre-aggregation, unlike
     ``dropDuplicates``, whose ``first()`` over string columns forces a sort-based aggregate.
-    In a stream, duplicates are removed by key within the watermark so that state stays bounded.
     """
-    if streaming_dedupe:
-        return messages.dropDuplicatesWithinWatermark(list(model.RECORD_KEY))
     return messages.distinct()
 
 

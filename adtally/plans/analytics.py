@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally import model
 from adtally.functions.time_buckets import hour_start
 from adtally.operators import counts as C
 from adtally.operators import rollups as R
@@ -17,7 +18,7 @@ from adtally.sources.tables import read_topic_messages
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.minute_counts(events(spark, data_dir))
+    return C.minute_counts(events(spark, data_dir, model.KEYED_FIELDS))
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,11 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.hourly_rollup(events(spark, data_dir))
 
 
+def inventory_cube_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly inventory by publisher, channel and ad source together, with all subtotals."""
+    return R.inventory_cube(events(spark, data_dir, R.CUBE_FIELDS))
+
+
 def top_keys_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest keys of each dimension in each minute."""
     return R.top_keys_per_minute(_counts(spark, data_dir), k=5)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import documents as D
 from adtally.plans.topic_reports import events
-from adtally.sources.tables import read_report_documents
+from adtally.sources.tables import read_document_writes, read_report_documents
 
 # DuckDB SQL stating the same results over the raw tables (used as a cross-check in tests).
 DOCUMENT_KEY_SQL = """CASE collection WHEN 'tag' THEN tagId WHEN 'channel' THEN channelId
@@ -47,6 +47,15 @@ FROM (SELECT DISTINCT collection, {DOCUMENT_KEY_SQL} AS key, inventory_count, cr
 GROUP BY ALL
 """
 
+COLLECTION_WRITE_LAG_SQL = """
+SELECT collection, window_end, count(*) AS documents, avg(lag) AS mean_lag_ms,
+       quantile_disc(lag, 0.95) AS p95_lag_ms, max(lag) AS max_lag_ms
+FROM (SELECT document_id, window_end, CAST(epoch_ms(written_at) - epoch_ms(window_end) AS DOUBLE) AS lag
+      FROM (SELECT DISTINCT * FROM document_writes) w) l
+JOIN report_documents d ON d._id = l.document_id
+GROUP BY collection, window_end
+"""
+
 
 def stored_document_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored inventory per collection and key, retried inserts counted once."""
@@ -71,3 +80,14 @@ def documents_to_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_documents_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored report totals compared with a recount of the retained topic, per dimension and key."""
     return D.reconcile_with_recount(read_report_documents(spark, data_dir), events(spark, data_dir))
+
+
+def stored_inventory_per_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored inventory per publisher, found through the publisher channels seen on the topic."""
+    seen = events(spark, data_dir, ("publisherId", "publisherChannelId"))
+    return D.inventory_per_publisher(read_report_documents(spark, data_dir), seen)
+
+
+def collection_write_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each minute's end its documents are written, per collection."""
+    return D.write_lag(read_report_documents(spark, data_dir), read_document_writes(spark, data_dir))

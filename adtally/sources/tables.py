@@ -33,6 +33,11 @@ def read_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(model.DOCUMENT_SCHEMA).parquet(table_path(data_dir, "report_documents"))
 
 
+def read_document_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sinks' write log: one line per stored document (lines shipped twice appear twice)."""
+    return spark.read.schema(model.WRITE_SCHEMA).parquet(table_path(data_dir, "document_writes"))
+
+
 def read_dimension_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six ids: request parameter, event field, collection, keyed flag and position."""
     return spark.read.parquet(table_path(data_dir, "dimension_map"))

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 
-TABLES = ("topic_messages", "report_requests", "report_documents", "dimension_map")
+TABLES = ("topic_messages", "report_requests", "report_documents", "document_writes", "dimension_map")
 
 
 def _norm(v):

@@ -10,6 +10,7 @@ CASES = [
     (documents.retried_document_duplicates, documents.RETRIED_DOCUMENT_DUPLICATES_SQL),
     (documents.documents_per_collection_minute, documents.DOCUMENTS_PER_COLLECTION_MINUTE_SQL),
     (documents.documents_to_minute_counts, documents.DOCUMENTS_TO_MINUTE_COUNTS_SQL),
+    (documents.collection_write_lag, documents.COLLECTION_WRITE_LAG_SQL),
     (audits.reread_records, audits.REREAD_RECORDS_SQL),
     (audits.offset_gaps, audits.OFFSET_GAPS_SQL),
     (audits.late_messages, audits.LATE_MESSAGES_SQL),
