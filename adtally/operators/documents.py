@@ -32,6 +32,22 @@ def collection_field(collection: Column) -> Column:
     return expr
 
 
+def report_documents(counts: DataFrame, created_at: Column | None = None) -> DataFrame:
+    """collection, key, inventory_count, createdAt: the documents of minute counts.
+
+    ``createdAt`` is the end of the minute in epoch milliseconds, which a repeated run gives again,
+    unless ``created_at`` says otherwise (a live sink may stamp the wall clock). Window bounds are not
+    stored.
+    """
+    collection = F.coalesce(
+        *[F.when(F.col("dimension") == f, F.lit(c)) for f, c in model.FIELD_TO_COLLECTION.items()]
+    )
+    created = F.unix_millis("window_end") if created_at is None else created_at
+    return counts.select(
+        collection.alias("collection"), "key", "inventory_count", created.alias("createdAt")
+    )
+
+
 def keyed_documents(docs: DataFrame) -> DataFrame:
     return docs.select("_id", "collection", document_key().alias("key"), "inventory_count", "createdAt")
 

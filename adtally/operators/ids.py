@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally import model
+from adtally.operators.components import connected_components
+from adtally.session import stored
 
 _EDGE_WS = "[ \\t\\r\\n]"
 
@@ -89,42 +91,21 @@ def publisher_channel_conflicts(events: DataFrame) -> DataFrame:
     )
 
 
-def publisher_groups(events: DataFrame, max_rounds: int = 100_000) -> DataFrame:
-    """Connected components of publishers linked by shared publisher channels.
+def publisher_groups(events: DataFrame) -> DataFrame:
+    """publisherId, group_id, group_size: publishers linked, transitively, by shared channels.
 
-    Minimum-label propagation on the bipartite graph: each round a channel takes the smallest
-    label among its publishers, then each publisher the smallest label among its channels. It
-    stops when no label changes (after at most the graph diameter rounds; a graph that has not
-    settled after ``max_rounds`` rounds raises instead of returning partial groups). Labels are
-    checkpointed every round, to the shared checkpoint folder, so the plan does not grow with the
-    number of rounds and a lost executor only repeats the last round.
+    Every publisher is linked to the least publisher of each of its channels, which connects the same
+    publishers as all pairs would; the group id is the least publisher of the group.
     """
-    edges = (
-        events.where(F.col("publisherId").isNotNull())
-        .select(F.col("publisherId").alias("p"), F.col("publisherChannelId").alias("c"))
-        .distinct()
-        .checkpoint()
+    seen = stored(
+        events.where(F.col("publisherId").isNotNull()).select("publisherId", "publisherChannelId").distinct(),
+        "publisher-channels",
     )
-    labels = edges.select("p").distinct().withColumn("label", F.col("p"))
-    rounds = 0
-    while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"publisher groups did not settle within {max_rounds} rounds")
-        channel_label = edges.join(labels, "p").groupBy("c").agg(F.min("label").alias("cl"))
-        proposed = edges.join(channel_label, "c").groupBy("p").agg(F.min("cl").alias("nl"))
-        updated = (
-            labels.join(proposed, "p", "left")
-            .select("p", F.least("label", F.coalesce("nl", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "p").where(
-            F.col("label") != F.col("old")
-        )
-        labels = updated
-        if changed.limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("p").alias("publisherId"), F.col("label").alias("group_id"), "group_size"
+    least = seen.groupBy("publisherChannelId").agg(F.min("publisherId").alias("least"))
+    links = seen.join(least, "publisherChannelId").select("publisherId", "least").distinct()
+    found = connected_components(links).withColumnRenamed("node", "publisherId")
+    groups = seen.select("publisherId").distinct().join(found, "publisherId", "left").select(
+        "publisherId", F.coalesce("component", "publisherId").alias("group_id")
     )
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("publisherId", "group_id", "group_size")

@@ -19,10 +19,13 @@ from adtally.operators.validate import keep_rows
 KEYED_PARAMS = tuple(p for p, f in model.PARAM_TO_FIELD.items() if f in model.KEYED_FIELDS)
 
 
-def distinct_lines(log: DataFrame) -> DataFrame:
+LINE_COLUMNS = ("seq", "arrival_ts", "method", "url")
+
+
+def distinct_lines(log: DataFrame, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
     """One row per seq: lines shipped twice are equal in every column, so ``distinct`` removes
-    exactly the copies with a hash aggregate."""
-    return log.select("seq", "arrival_ts", "method", "url", "body").distinct()
+    exactly the copies with a hash aggregate. Reports never use the body, so it is not shuffled."""
+    return log.select(*columns).distinct()
 
 
 def report_requests(log: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from adtally.operators import ordering
 from adtally.operators import requests as Q
 from adtally.operators import topic_audit as T
 from adtally.plans.topic_reports import events
-from adtally.session import new_run_dir, shared_dir
+from adtally.session import new_run_dir
 from adtally.sources.tables import read_report_requests, read_topic_messages
 
 # DuckDB SQL stating the same results over the raw tables (used as a cross-check in tests).
@@ -123,7 +123,7 @@ def dedupe_request_log(spark: SparkSession, data_dir: str, output: str | None =
     The table is range-partitioned by ``seq`` so that a rerun writes the same files.
     """
     target = output or os.path.join(new_run_dir(spark, "request-log"), "report_requests")
-    clean = Q.distinct_lines(read_report_requests(spark, data_dir))
+    clean = Q.distinct_lines(read_report_requests(spark, data_dir), (*Q.LINE_COLUMNS, "body"))
     clean.repartitionByRange("seq").sortWithinPartitions("seq").write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -205,5 +205,4 @@ def publisher_channel_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def publisher_groups_by_shared_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publisher ids grouped transitively through shared publisher channels."""
-    shared_dir(spark)
-    return I.publisher_groups(events(spark, data_dir))
+    return I.publisher_groups(events(spark, data_dir, ("publisherId", "publisherChannelId")))

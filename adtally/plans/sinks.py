@@ -9,74 +9,42 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtally import model
 from adtally.functions import json_events as J
 from adtally.operators import counts as C
 from adtally.operators import documents as D
 from adtally.operators import requests as Q
+from adtally.operators import validate as V
 from adtally.plans.topic_reports import events
 from adtally.session import new_run_dir, path_exists
 from adtally.sources import topic as S
-from adtally.sources.tables import read_dimension_map, read_report_documents, read_report_requests
+from adtally.sources.tables import (
+    read_dimension_map,
+    read_report_documents,
+    read_report_requests,
+    read_topic_messages,
+)
 from adtally.streaming import delivery
 
 COUNT_KEY = ("window_start", "dimension", "key")
-
-
-def collection_documents(counts: DataFrame, field: str) -> DataFrame:
-    """The documents of one collection: the id, its minute count and the write time.
-
-    ``createdAt`` is the end of the minute in epoch milliseconds, the repeatable write time (a
-    live sink may stamp the wall clock instead). Window bounds are not stored.
-    """
-    return counts.where(F.col("dimension") == F.lit(field)).select(
-        F.col("key").alias(field),
-        "inventory_count",
-        F.unix_millis("window_end").alias("createdAt"),
-    )
-
-
-def all_documents(counts: DataFrame) -> DataFrame:
-    coll = F.lit(None).cast("string")
-    for f, c in model.FIELD_TO_COLLECTION.items():
-        coll = F.when(F.col("dimension") == f, F.lit(c)).otherwise(coll)
-    return counts.select(
-        coll.alias("collection"),
-        "key",
-        "inventory_count",
-        F.unix_millis("window_end").alias("createdAt"),
-    )
-
-
-class CollectionFolderWriter:
-    """Writes a batch of documents into ``<root>/collection=<name>/<batch id>.json``."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self, batch: list[dict], batch_id: str) -> None:
-        by_collection: dict[str, list[dict]] = {}
-        for doc in batch:
-            d = dict(doc)
-            by_collection.setdefault(d.pop("collection"), []).append(d)
-        for coll, docs in by_collection.items():
-            delivery.JsonLinesFolderWriter(os.path.join(self.root, f"collection={coll}"))(docs, batch_id)
+_HOURLY_SCHEMA = T.StructType([*model.COUNTS_SCHEMA.fields, T.StructField("hour", T.TimestampType())])
 
 
 def _sink_collection(field: str):
     collection = model.FIELD_TO_COLLECTION[field]
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        folder = os.path.join(new_run_dir(spark, f"sink-{collection}"), collection)
-        docs = collection_documents(C.minute_counts(events(spark, data_dir)), field)
-        delivery.deliver(docs, lambda: delivery.JsonLinesFolderWriter(folder))
-        schema = f"`{field}` string, inventory_count double, createdAt bigint"
-        if not path_exists(spark, folder):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).json(folder)
+        folder = f"{new_run_dir(spark, f'sink-{collection}')}/collections"
+        counts = C.dimension_counts(events(spark, data_dir, (field,)), field)
+        named = counts.withColumnRenamed(field, "key").withColumn("dimension", F.lit(field))
+        delivery.deliver(D.report_documents(named), folder=folder)
+        return delivery.read_delivered(spark, folder).select(
+            F.col("key").alias(field), "inventory_count", "createdAt"
+        )
 
     job.__name__ = f"sink_{collection}_documents"
     job.__doc__ = (
@@ -114,15 +82,10 @@ def report_document_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def batched_retried_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every report document, all five collections, through the batched and retried
     writer, and return what arrived (collection, key, inventory_count, createdAt)."""
-    root = os.path.join(new_run_dir(spark, "delivery"), "collections")
-    docs = all_documents(C.minute_counts(events(spark, data_dir)))
-    delivery.deliver(docs, lambda: CollectionFolderWriter(root))
-    schema = "key string, inventory_count double, createdAt bigint, collection string"
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(root).select(
-        "collection", "key", "inventory_count", "createdAt"
-    )
+    folder = f"{new_run_dir(spark, 'delivery')}/collections"
+    counts = C.minute_counts(events(spark, data_dir, model.KEYED_FIELDS))
+    delivery.deliver(D.report_documents(counts), folder=folder)
+    return delivery.read_delivered(spark, folder)
 
 
 # Keyed count table ---------------------------------------------------------------------------
@@ -158,15 +121,16 @@ def idempotent_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the minute counts hour by hour into an empty keyed table, then replay every
     second hour's batch as a retried write would; return the final table.
 
-    The hour batches are written in order, as a streaming writer would; one small list of hours
-    is read back to the driver to drive them.
+    The counts are stored once, in one folder per hour, so that each batch reads only its own. The
+    hours are read back to the driver to write the batches in order, as a streaming writer would.
     """
-    table = os.path.join(new_run_dir(spark, "upsert"), "counts")
-    counts = C.minute_counts(events(spark, data_dir)).withColumn(
-        "_hour", F.date_trunc("hour", "window_start")
-    ).checkpoint()
-    hours = [r["_hour"] for r in counts.select("_hour").distinct().orderBy("_hour").collect()]
-    batches = [counts.where(F.col("_hour") == F.lit(h)).drop("_hour") for h in hours]
+    run = new_run_dir(spark, "upsert")
+    table, source = f"{run}/counts", f"{run}/batches"
+    counts = C.minute_counts(events(spark, data_dir, model.KEYED_FIELDS))
+    counts.withColumn("hour", F.date_trunc("hour", "window_start")).write.partitionBy("hour").parquet(source)
+    by_hour = spark.read.schema(_HOURLY_SCHEMA).parquet(source)
+    hours = [r["hour"] for r in by_hour.select("hour").distinct().orderBy("hour").collect()]
+    batches = [by_hour.where(F.col("hour") == F.lit(h)).drop("hour") for h in hours]
     for b in batches:
         upsert_counts(spark, table, b)
     for b in batches[1::2]:
@@ -180,6 +144,12 @@ BACKFILL_START = "2026-05-04 08:00:00"
 BACKFILL_END = "2026-05-04 09:00:00"
 
 
+def _in_range(column: str, start: str, end: str) -> Column:
+    """Whether a time lies in [start, end), both read as UTC whatever the session's time zone."""
+    lo, hi = (datetime.fromisoformat(t).replace(tzinfo=timezone.utc) for t in (start, end))
+    return (F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi))
+
+
 def replace_minutes(
     spark: SparkSession, table: str, recount: DataFrame, start: str, end: str
 ) -> None:
@@ -188,9 +158,9 @@ def replace_minutes(
     Minutes outside the range are untouched: only the hour partitions overlapping the range
     are rewritten, keeping their rows outside the range. Rerunning gives the same table.
     """
-    lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
-    in_range = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
+    in_range = _in_range("window_start", start, end)
     stored = spark.read.parquet(table)
+    lo, hi = (F.lit(datetime.fromisoformat(t).replace(tzinfo=timezone.utc)) for t in (start, end))
     touched_hours = (F.col("hour") >= F.date_trunc("hour", lo)) & (F.col("hour") < hi)
     keep = stored.where(touched_hours & ~in_range)
     fresh = recount.where(in_range).withColumn("hour", F.date_trunc("hour", "window_start"))
@@ -230,14 +200,13 @@ def backfill_time_range(
     stored.withColumn("hour", F.date_trunc("hour", "window_start")).write.partitionBy(
         "hour"
     ).parquet(table)
-    from adtally.plans.topic_reports import backfill_counts
-
-    recount = backfill_counts(events(spark, data_dir), start, end)
+    # The range is filtered before the messages are decoded, so that it prunes the scan.
+    retained = read_topic_messages(spark, data_dir).where(_in_range("timestamp", start, end))
+    recount = C.minute_counts(V.valid_events(retained, fields=model.KEYED_FIELDS))
     replace_minutes(spark, table, recount, start, end)
-    lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
     return (
         spark.read.parquet(table)
-        .where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
+        .where(_in_range("window_start", start, end))
         .select(*[f.name for f in model.COUNTS_SCHEMA.fields])
     )
 

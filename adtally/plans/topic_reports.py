@@ -6,7 +6,9 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adtally import model
@@ -14,6 +16,7 @@ from adtally.functions import json_events as J
 from adtally.functions.time_buckets import minute_window
 from adtally.operators import counts as C
 from adtally.operators import validate as V
+from adtally.session import stored
 from adtally.sources.tables import read_topic_messages
 
 
@@ -37,10 +40,10 @@ def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine list: every distinct invalid record with its first failing reason."""
-    return V.quarantined(read_topic_messages(spark, data_dir)).select(
-        "topic", "partition", "offset", "reason"
-    )
+    """Quarantine: every distinct invalid record is stored with its first failing reason and its
+    original value; returns the records and reasons."""
+    quarantine = stored(V.quarantined(read_topic_messages(spark, data_dir)), "quarantine")
+    return quarantine.select("topic", "partition", "offset", "reason")
 
 
 def missing_key_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +99,24 @@ def last_seen_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.last_seen_counts(events(spark, data_dir))
 
 
-def flat_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat window results: dimension, window_start, last event's ids and the count."""
-    return C.flat_results(C.last_seen_counts(events(spark, data_dir)))
+def print_results(rows: Iterable[Row]) -> None:
+    """The result tap: one line per result, printed by the executor that holds it."""
+    for row in rows:
+        print(row, flush=True)
+
+
+def flat_results(
+    spark: SparkSession, data_dir: str, tap: Callable[[Iterable[Row]], None] | None = None
+) -> DataFrame:
+    """The flat window results: dimension, window_start, last event's ids and the count.
+
+    ``tap`` (such as ``print_results``) is off by default; it is given the results of each partition.
+    """
+    results = C.flat_results(C.last_seen_counts(events(spark, data_dir)))
+    if tap:
+        results = stored(results, "flat-results")
+        results.foreachPartition(tap)
+    return results
 
 
 def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,33 +129,3 @@ def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     left = C.last_seen_counts(ev.where(F.col("partition") % 2 == 0))
     right = C.last_seen_counts(ev.where(F.col("partition") % 2 == 1))
     return C.merge_partial_counts(left, right)
-
-
-def backfill_counts(events_df: DataFrame, start: str, end: str) -> DataFrame:
-    """Minute counts of the events whose message timestamp lies in [start, end)."""
-    ranged = events_df.where(
-        (F.col("timestamp") >= F.to_timestamp(F.lit(start)))
-        & (F.col("timestamp") < F.to_timestamp(F.lit(end)))
-    )
-    return C.minute_counts(ranged)
-
-
-__all__ = [
-    "events",
-    "decode_events",
-    "encode_events",
-    "invalid_payloads",
-    "missing_key_events",
-    "tumbling_window_assignment",
-    "count_all_dimensions",
-    "count_by_tag",
-    "count_by_channel",
-    "count_by_ads_source",
-    "count_by_publisher_channel",
-    "count_by_connection",
-    "publisher_minute_counts",
-    "last_seen_attributes",
-    "flat_results",
-    "merge_partial_counts",
-    "model",
-]

@@ -33,9 +33,11 @@ def test_empty_recount_clears_the_old_minutes(spark, tmp_path):
     assert [r["key"] for r in spark.read.parquet(table).collect()] == ["b"]
 
 
-def test_stream_over_many_micro_batches_stores_every_count(spark, data_dir_small, monkeypatch):
-    monkeypatch.setattr(streams, "FILES_PER_BATCH", 2)
-    stored = streams.append_once_window_counts(spark, data_dir_small)
+def test_stream_over_many_micro_batches_stores_every_count(spark, data_dir_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    table = spark.read.parquet(f"{data_dir_small}/topic_messages.parquet")
+    table.repartition(3).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    stored = streams.append_once_window_counts(spark, str(tmp_path))
     expected = topic_reports.count_all_dimensions(spark, data_dir_small)
     assert stored.count() == expected.count()
     assert stored.exceptAll(expected.select(*stored.columns)).count() == 0

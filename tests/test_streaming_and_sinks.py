@@ -1,7 +1,7 @@
 """Streaming replays, sinks and delivery: stored results equal the batch reports."""
 
 import datetime as dt
-import os
+import time
 from collections import Counter
 
 import pytest
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from adtally import model
 from adtally.operators import validate as V
 from adtally.plans import sinks, streams, topic_reports
+from adtally.sources import topic as S
+from adtally.sources.tables import read_topic_messages
 from adtally.streaming import delivery
-from adtally.streaming.reporting import event_time_counts, read_stored, start_report_stream
+from adtally.streaming.reporting import TapTotals, event_time_counts, read_stored, start_report_stream
 
 
 def test_stream_replays_equal_the_batch_report(spark, data_dir_odd):
@@ -40,6 +42,7 @@ def test_event_tap_counts_and_law(spark, data_dir_odd):
     row = streams.event_tap_counters(spark, data_dir_odd).first()
     assert row["records"] == row["valid_events"] + row["invalid_messages"] + row["skipped_nulls"]
     assert row["valid_events"] == topic_reports.events(spark, data_dir_odd).count()
+    assert row["invalid_messages"] == topic_reports.invalid_payloads(spark, data_dir_odd).count()
 
 
 def _t(minute, second=0):
@@ -75,8 +78,6 @@ def test_late_row_is_dropped_after_its_window_closed(spark, tmp_path):
 
 
 def test_fail_mode_raises_on_invalid_and_passes_clean_input(spark, data_dir_small):
-    from adtally.sources.tables import read_topic_messages
-
     classified = V.classify_messages(read_topic_messages(spark, data_dir_small))
     with pytest.raises(Exception, match="invalid message"):
         V.fail_on_invalid(classified).count()
@@ -123,48 +124,76 @@ def test_retries_three_times_then_fails():
     calls = Counter()
 
     def flaky(failures):
-        def write(batch, batch_id):
+        def write(batch):
             calls[failures] += 1
             if calls[failures] <= failures:
                 raise IOError("store unavailable")
         return write
 
-    assert delivery.send_with_retry(flaky(3), [{}], "b", sleep=lambda s: None) == 4
+    assert delivery.send_with_retry(flaky(3), [{}], sleep=lambda s: None) == 4
     with pytest.raises(IOError):
-        delivery.send_with_retry(flaky(4), [{}], "b", sleep=lambda s: None)
+        delivery.send_with_retry(flaky(4), [{}], sleep=lambda s: None)
+
+
+def test_task_that_dies_and_runs_again_neither_loses_nor_doubles_documents(spark, tmp_path):
+    # Made-up documents for the test.
+    docs = [("tag" if i % 2 else "channel", str(i), 1.0, i) for i in range(2500)]
+
+    def dying():
+        yield from docs[:1700]
+        raise OSError("executor lost")
 
+    for _ in range(2):  # the second run stands for a micro-batch delivered again after a restart
+        writer = delivery.CollectionsWriter({"folder": str(tmp_path), "run": "batch-1"})
+        with pytest.raises(OSError):
+            writer.write(dying())
+        writer.commit([writer.write(reversed(docs))])
+    assert spark_rows(delivery.read_delivered(spark, str(tmp_path))) == normalise_rows(docs)
 
-def test_folder_writer_rerun_overwrites(tmp_path):
-    w = delivery.JsonLinesFolderWriter(str(tmp_path))
-    w([{"a": 1}], "part-00000-batch-000000")
-    w([{"a": 1}], "part-00000-batch-000000")
-    files = [f for f in os.listdir(tmp_path) if f.endswith(".json")]
-    assert files == ["part-00000-batch-000000.json"]
-    assert normalise_rows([(1,)]) == Counter({(1,): 1})
 
+def test_reporting_job_fills_the_collections(spark, data_dir_odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    many = str(tmp_path / "many")
+    table = spark.read.parquet(f"{data_dir_odd}/topic_messages.parquet")
+    table.repartition(4).write.parquet(f"{many}/topic_messages.parquet")
+    lines = tmp_path / "results"
+
+    def tap(rows):
+        with lines.open("a") as out:
+            out.writelines(f"{r['tagId']} {r['connectionId']} {r['inventory_count']}\n" for r in rows)
+
+    want = spark_rows(sinks.batched_retried_delivery(spark, data_dir_odd))
+    assert spark_rows(streams.topic_to_collections(spark, many, result_tap=tap)) == want
+    assert len(lines.read_text().splitlines()) == sum(want.values())
+    with pytest.raises(Exception, match="invalid message"):
+        streams.topic_to_collections(spark, many, on_invalid="fail")
 
-def test_stream_tap_observes_without_changing_the_report(spark, data_dir_small, tmp_path):
-    from adtally.sources import topic as S
-    from adtally.sources.tables import read_topic_messages
 
-    folder, clock = str(tmp_path / "topic"), str(tmp_path / "clock")
+def test_result_tap_prints_each_result(spark, data_dir_small, tmp_path):
+    lines = tmp_path / "results"
+
+    def tap(rows):
+        with lines.open("a") as out:
+            out.writelines(f"{r['dimension']}\n" for r in rows)
+
+    results = topic_reports.flat_results(spark, data_dir_small, tap)
+    assert len(lines.read_text().splitlines()) == results.count()
+    assert spark_rows(results) == spark_rows(topic_reports.flat_results(spark, data_dir_small))
+
+
+def test_stream_tap_observes_without_changing_the_report(spark, data_dir_small):
     export = read_topic_messages(spark, data_dir_small)
-    S.append_to_replay(export, folder)
-    last = export.agg(F.max("timestamp")).first()[0]
-    S.write_clock_mark(spark, clock, last + dt.timedelta(hours=25))
     stored = {}
     for tap in (False, True):
-        out, ck = str(tmp_path / f"out{tap}"), str(tmp_path / f"ck{tap}")
-        counts = event_time_counts(
-            S.read_topic_stream(spark, folder=folder), S.read_clock_stream(spark, folder=clock), tap=tap
-        )
-        q = start_report_stream(counts, out, ck)
-        q.awaitTermination()
-        stored[tap] = spark_rows(read_stored(spark, out))
-        if tap:
-            seen = [p["observedMetrics"]["event_tap"] for p in q.recentProgress
-                    if "event_tap" in p.get("observedMetrics", {})]
-            assert sum(m["records"] for m in seen) == export.count()
-            assert all(m["records"] == m["valid_events"] + m["invalid_messages"] + m["skipped_nulls"]
-                       for m in seen)
+        replay = streams.Replay(spark, "tap", export, S.stored_topic(data_dir_small), {"tap": tap})
+        listener = TapTotals()
+        spark.streams.addListener(listener)
+        replay.drain(replay.store_counts)
+        while len(listener.ended) < 2:
+            time.sleep(0.1)
+        spark.streams.removeListener(listener)
+        stored[tap] = spark_rows(replay.stored())
+        seen = listener.totals
+        assert seen["records"] == (export.select(*model.RECORD_KEY).distinct().count() if tap else 0)
+        assert seen["records"] == seen["valid_events"] + seen["invalid_messages"] + seen["skipped_nulls"]
     assert stored[True] == stored[False]
