@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally import model
 from adtally.operators import requests as Q
+from adtally.operators.rollups import hourly_forecast
 from adtally.plans import audits, documents, sinks, streams, topic_reports
 from adtally.sources.tables import read_report_requests
 
@@ -58,12 +59,28 @@ def test_requests_next_to_messages(spark, data_dir_odd):
 
 
 def test_events_behind_a_closed_minute_are_dropped_without_lateness(spark, tmp_path):
-    # Made-up messages for the test: the second delivery starts with an event two minutes late.
+    # Made-up messages for the test: the second delivery holds two late events, one of whose minutes
+    # was still open.
     value = bytearray(b'{"tagId":"t","channelId":"c","adsSourceId":"a","publisherChannelId":"p","connectionId":"n"}')
     start = dt.datetime(2026, 5, 4, 8, tzinfo=dt.timezone.utc)
-    seconds = [10, 20, 150, 30, 140, 200]
+    seconds = [10, 20, 100, 250, 30, 240, 110]
     rows = [(None, value, "t", 0, n, start + dt.timedelta(seconds=s), 0) for n, s in enumerate(seconds)]
     table = spark.createDataFrame(rows * 2, model.TOPIC_SCHEMA)
     table.write.parquet(f"{tmp_path}/topic_messages.parquet")
     dropped = streams.late_rows_dropped(spark, str(tmp_path), deliveries=2).collect()
-    assert [r["offset"] for r in dropped] == [3]
+    assert [r["offset"] for r in dropped] == [4]
+
+
+def test_forecast_against_the_held_out_hour(spark, data_dir_small):
+    hour = dt.datetime(2026, 5, 4, 9, tzinfo=dt.timezone.utc)
+    events = topic_reports.events(spark, data_dir_small, ("tagId",))
+    forecast = {r["tagId"]: r["forecast_inventory"] for r in hourly_forecast(events, hour).collect()}
+    held_out = Counter(
+        e["tagId"] for e in B.valid_events(data_dir_small)
+        if hour + dt.timedelta(hours=1) <= e["timestamp"] < hour + dt.timedelta(hours=2)
+    )
+    tags = forecast.keys() | held_out.keys()
+    error = sum(abs(forecast.get(t, 0) - held_out[t]) for t in tags)
+    nothing_known = sum(abs(sum(held_out.values()) / len(tags) - held_out[t]) for t in tags)
+    assert error < nothing_known
+    assert abs(sum(forecast.values()) / sum(held_out.values()) - 1) < 0.5
