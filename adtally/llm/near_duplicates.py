@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,10 @@ POSITIONS = 120
 BAND_POSITIONS = 5
 # A pair at the similarity limit agrees in fewer positions than this once in 50,000 pairs.
 LEAST_AGREEMENT = 0.65
+# Pairs that the hubs leave open are tested from the likeliest to the least likely: each step's links
+# unite classes, so that later and larger steps have fewer pairs left.
+AGREEMENT_STEPS = (0.8, 0.76, 0.72, LEAST_AGREEMENT)
+BLOCK_TEXTS = 512  # of a bucket, compared at a time with as many others
 
 _STEP = np.array([0x9E3779B97F4A7C15], np.uint64)
 _ROW_BITS = 20  # of a sort key: the text's number; the rest holds the shingle
@@ -155,14 +159,112 @@ def _with_values(pairs: DataFrame, values: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
+def _agreeing_pairs(rows: DataFrame, low: float, high: float) -> DataFrame:
+    """The pairs (a, b) of different classes whose signatures agree in a share from low to below high.
+
+    ``rows`` has task, rare, doc_id, class_id, signature. Within a task, the rare rows are compared
+    with the others.
+    """
+    def compare(part: pa.Table) -> pa.RecordBatch:
+        task, rare, own = (part.column(c).to_numpy() for c in ("task", "rare", "class_id"))
+        signature = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint16)
+        signature = signature.reshape(-1, POSITIONS)
+        cuts = np.flatnonzero(np.concatenate([[True], task[1:] != task[:-1], [True]]))
+        one, other = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+            few = start + np.flatnonzero(rare[start:stop])
+            every = start + np.flatnonzero(~rare[start:stop])
+            for i in few:
+                apart = every[own[every] != own[i]]
+                agreement = (signature[apart] == signature[i]).mean(axis=1)
+                apart = apart[(agreement >= low) & (agreement < high)]
+                one.append(np.full(len(apart), i))
+                other.append(apart)
+        ids = part.column("doc_id").combine_chunks()
+        ends = [ids.take(pa.array(np.concatenate(x))) for x in (one, other)]
+        return pa.RecordBatch.from_arrays(ends, names=["a", "b"])
+
+    def run(batches):
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            part = pa.Table.from_batches([batch])
+            part = part if rest is None else pa.concat_tables([rest, part])
+            task = part.column("task").to_numpy()
+            last = int(np.flatnonzero(task != task[-1])[-1]) + 1 if task[0] != task[-1] else 0
+            if last:
+                yield compare(part.slice(0, last))
+            rest = part.slice(last)
+        if rest is not None:
+            yield compare(rest)
+
+    doc_id = rows.schema["doc_id"].dataType
+    schema = T.StructType([T.StructField("a", doc_id), T.StructField("b", doc_id)])
+    found = rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, schema)
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _open_comparisons(member: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
+    """Rows for ``_agreeing_pairs`` that bring together all texts of one bucket but different classes.
+
+    One of two such texts is outside the bucket's largest class. These rare texts, in blocks, meet
+    the blocks of all texts.
+    """
+    placed = member.join(classes, "doc_id")
+    mixed = (
+        placed.groupBy("band", "class_id")
+        .agg(F.count("*").alias("n"))
+        .groupBy("band")
+        .agg(F.sum("n").alias("members"), F.max(F.struct("n", "class_id")).alias("largest"))
+        .where(F.col("members") > F.col("largest.n"))
+        .select(
+            "band",
+            F.col("largest.class_id").alias("largest"),
+            F.ceil(F.col("members") / BLOCK_TEXTS).alias("blocks"),
+            F.ceil((F.col("members") - F.col("largest.n")) / BLOCK_TEXTS).alias("rare_blocks"),
+        )
+    )
+
+    def tasks(count: str, own: str, rare: bool) -> Column:
+        block = F.pmod(F.xxhash64("doc_id"), F.col(own))
+        return F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col(count) - 1),
+            lambda i: F.struct(
+                F.xxhash64("band", *([block, i] if rare else [i, block])).alias("task"),
+                F.lit(rare).alias("rare"),
+            ),
+        )
+
+    every = tasks("rare_blocks", "blocks", False)
+    few = F.when(F.col("class_id") != F.col("largest"), tasks("blocks", "rare_blocks", True))
+    met = placed.join(mixed, "band").select(
+        "doc_id", "class_id", F.explode(F.concat(every, F.coalesce(few, F.array()))).alias("at")
+    )
+    return met.select("at.task", "at.rare", "doc_id", "class_id").join(
+        signed.select("doc_id", "signature"), "doc_id"
+    )
+
+
+def _unite(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (doc_id, class_id) after the links (a, b) between their texts."""
+    for side in ("a", "b"):
+        own = classes.select(F.col("doc_id").alias(side), F.col("class_id").alias(f"class_{side}"))
+        links = links.join(own, side)
+    united = connected_components(links.select("class_a", "class_b"))
+    moved = classes.join(united, classes.class_id == united.node, "left")
+    return stored(moved.select("doc_id", F.coalesce("component", "class_id").alias("class_id")), "classes")
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """doc_id, class_id, class_size for every document.
 
     Documents are linked if the weighted Jaccard similarity of their five-word shingles is 0.8 or
     more; a class is what links connect, named by its least doc_id. Texts with the same words are
     one text from the start, so thousands of copies cost one signature comparison. Within a band's
-    bucket, each text is compared with two hubs instead of with every other text: the one with the
-    most copies, and one that is drawn anew in every bucket. A text lies in 47 buckets.
+    bucket, each text is first compared with two hubs: the one with the most copies, and one that is
+    drawn anew in every bucket. A text lies in 47 buckets. Then all texts that share a band but are
+    still in different classes are compared with each other.
     A null text or one without words is a class of its own. ``doc_id`` must be unique.
     """
     signed = add_columns(documents, _signed, _FIELDS, ["doc_id"])
@@ -195,10 +297,18 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     likely = _pairs_that(_signatures_agree, _with_values(pairs, signed, "signature"), "signature")
     likely = stored(likely, "pairs")
     links = _pairs_that(_texts_overlap, _with_values(likely, documents, "text"), "text")
-    classes = connected_components(links)
-    named = first.join(classes, first.doc_id == classes.node, "left").select(
-        "text_code", F.coalesce("component", "doc_id").alias("class_id"), "copies"
-    )
+    classes = _unite(first.select("doc_id", F.col("doc_id").alias("class_id")), links)
+    narrow = leaders.select("doc_id", F.explode(F.slice("bands", 1, POSITIONS // BAND_POSITIONS)).alias("band"))
+    shared = narrow.groupBy("band").count().where("count > 1").select("band")
+    narrow = stored(narrow.join(shared, "band"), "members")
+    high = 2.0
+    for low in AGREEMENT_STEPS:
+        near = _agreeing_pairs(_open_comparisons(narrow, classes, signed), low, high)
+        links = stored(_pairs_that(_texts_overlap, _with_values(near, documents, "text"), "text"), "links")
+        if not links.isEmpty():
+            classes = _unite(classes, links)
+        high = low
+    named = first.join(classes, "doc_id").select("text_code", "class_id", "copies")
     sizes = named.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
     named = named.drop("copies").join(sizes, "class_id")
     return signed.select("doc_id", "text_code").join(named, "text_code", "left").select(
