@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 ADDED = "add"
 
 
-def address_keys(url: Column) -> Column:
-    """What an entry may name to cover an address: host and path, the host, or a parent domain.
-
-    Case, scheme, user, port, ``www.``, a trailing slash, query and fragment don't matter.
-    """
+def _host_and_path(url: Column) -> tuple[Column, Column]:
+    """Without what doesn't matter: case, scheme, user, port, ``www.``, last slash, query, fragment."""
     bare = F.regexp_replace(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://|[?#].*$", "")
     host = F.regexp_extract(bare, r"^(?:[^/@]*@)?(?:www\.)?([^/:]*?)\.?(?::\d*)?(?:/.*)?$", 1)
     path = F.regexp_extract(bare, r"^[^/]*(/.*[^/])/*$", 1)
+    return host, path
+
+
+def address_keys(url: Column) -> Column:
+    """What an entry may name to cover an address: host and path, the host, or a parent domain."""
+    host, path = _host_and_path(url)
     labels = F.split(host, r"\.")
     domains = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
@@ -35,10 +38,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """entry, valid_from, valid_to: when each entry was on the list; valid_to is null while it still is.
 
     ``entries`` has entry, changed_at and action ("add" or anything else, which removes). Of several
-    changes at one time a removal wins. Changes without an entry or a time are ignored.
+    changes at one time a removal wins. Changes without an entry or a time are ignored. Entries are
+    given without what doesn't matter in an address, so ``http://www.Example.com/`` is ``example.com``.
     """
+    host, path = _host_and_path(F.col("entry"))
     changes = (
-        entries.where(F.col("entry").isNotNull() & F.col("changed_at").isNotNull())
+        entries.withColumn("entry", F.when(host != "", F.concat(host, path)))
+        .where(F.col("entry").isNotNull() & F.col("changed_at").isNotNull())
         .groupBy("entry", "changed_at")
         .agg(F.coalesce(F.min(F.col("action").eqNullSafe(ADDED)), F.lit(False)).alias("listed"))
     )

@@ -89,3 +89,13 @@ def test_captures_match_entries_valid_at_fetch_time(spark):
     pages = spark.createDataFrame(pages, "page_id long, url string, at string").selectExpr("page_id", "url", "timestamp(at) fetched_at")
     found = {r.page_id: r.entries for r in url_filter.match_captures(pages, entries).collect()}
     assert found == {1: [], 2: ["example.com"], 3: [], 4: ["b.org/x"], 5: [], 6: [], 7: []}
+
+
+def test_list_entries_match_as_addresses_do(spark):
+    pages = spark.sql("SELECT 1L AS page_id, 'https://www.example.com/a/b' AS url, timestamp'2024-03-01' AS fetched_at")
+    written = ["www.example.com", "Example.com", "http://example.com", "HTTP://www.Example.com:80/a/b/"]
+    for entry in written:
+        entries = spark.createDataFrame([(entry, "add")], "entry string, action string")
+        entries = entries.selectExpr("*", "timestamp'2024-01-01' AS changed_at")
+        found = url_filter.match_captures(pages, entries).first()
+        assert found.entries == ["example.com/a/b" if "/a/b" in entry else "example.com"]
