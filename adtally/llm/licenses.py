@@ -34,15 +34,19 @@ EQUIVALENT = {
     "per cent": "percent",
     "copyright owner": "copyright holder",
 }
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$"
+_MARK = r"(?:copyright|\(c\)|©)"
+# A licence's own sentences can also have "copyright" or "(c)" at the head of a line. A statement has a
+# year or a placeholder behind it, or stands before all other text.
+COPYRIGHT_LINE = rf"(?m)^[^\p{{L}}\p{{N}}\n]*{_MARK}(?:{_MARK}|[ \t:,])*(?:\d{{4}}|[<\[{{])[^\n]*$"
+FIRST_LINES = rf"\A(?:[^\p{{L}}\p{{N}}(©]*+{_MARK}[^\n]*+)+"
 
 
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of the canonical text; null for a null text or one without letters and digits."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
-    for spelling, same in EQUIVALENT.items():
-        text = F.replace(text, F.lit(spelling), F.lit(same))
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), FIRST_LINES, " "), COPYRIGHT_LINE, " ")
     words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    for spelling, same in EQUIVALENT.items():
+        words = F.replace(words, F.lit(spelling.replace("-", " ")), F.lit(same))
     return F.when(words != "", F.sha2(words, 256))
 
 

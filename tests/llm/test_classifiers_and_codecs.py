@@ -1,6 +1,8 @@
 """Held-out accuracy, exact round trips and brute-force search."""
 
 import os
+import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -99,3 +101,19 @@ def test_list_entries_match_as_addresses_do(spark):
         entries = entries.selectExpr("*", "timestamp'2024-01-01' AS changed_at")
         found = url_filter.match_captures(pages, entries).first()
         assert found.entries == ["example.com/a/b" if "/a/b" in entry else "example.com"]
+
+
+def test_licences_match_however_their_lines_are_wrapped(spark):
+    rows = []
+    for name, text in LICENSE_TEXTS.items():
+        for width in (45, 60, 64, 70, 72, 79, 100):
+            # Copyright statements keep their own lines.
+            paragraphs = [
+                p if re.search(r"(?im)^\W*copyright\s+(\(c\)|\[)", p) else textwrap.fill(" ".join(p.split()), width, break_on_hyphens=False)
+                for p in re.split(r"\n[ \t\f]*\n", text)
+            ]
+            rows.append((len(rows), name, "\n\n".join(paragraphs)))
+    documents = spark.createDataFrame(rows, "doc_id long, name string, text string")
+    found = licenses.match_licenses(documents, licenses.known_licenses(spark)).collect()
+    ids = {r.doc_id: r.license_ids for r in found}
+    assert {name for i, name, _ in rows if ids[i] != [name]} == set()
