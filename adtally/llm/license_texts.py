@@ -1,4 +1,6 @@
-"""Short public software licences, as their authors publish them."""
+"""Public software licences, as their authors publish them; the long ones are in license_files."""
+
+from importlib.resources import files
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -96,3 +98,8 @@ misrepresented as being the original software.
 
 3. This notice may not be removed or altered from any source distribution.""",
 }
+LICENSE_TEXTS |= {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in files("adtally.llm").joinpath("license_files").iterdir()
+    if file.name.endswith(".txt")
+}

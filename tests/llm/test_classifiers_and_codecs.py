@@ -117,3 +117,8 @@ def test_licences_match_however_their_lines_are_wrapped(spark):
     found = licenses.match_licenses(documents, licenses.known_licenses(spark)).collect()
     ids = {r.doc_id: r.license_ids for r in found}
     assert {name for i, name, _ in rows if ids[i] != [name]} == set()
+
+
+def test_long_licences_are_known(spark):
+    known = {r.license_id for r in licenses.known_licenses(spark).collect()}
+    assert known >= {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"}
