@@ -95,6 +95,11 @@ def is_non_scalar(type_name: Column) -> Column:
     return type_name.startswith("ARRAY") | type_name.startswith("OBJECT")
 
 
+def _written_name(field: str) -> str:
+    """A pattern for a member name whose letters may be written as escapes (``\\u0074`` for t)."""
+    return '"' + "".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in field) + '"'
+
+
 def id_text(variant: Column, type_name: Column, text: Column, field: str) -> Column:
     """The id as text. Strings are unescaped; numbers keep the digits as written in the message.
 
@@ -103,9 +108,11 @@ def id_text(variant: Column, type_name: Column, text: Column, field: str) -> Col
     """
     as_string = F.variant_get(variant, "$", "string")
     text = F.regexp_extract(text, FIRST_OBJECT, 0)
-    number_token = F.element_at(
-        F.regexp_extract_all(text, F.lit(rf'"{field}"{_WS}:{_WS}(-?[0-9][0-9.eE+\-]*)'), F.lit(1)),
-        -1,
+    number_token = F.try_element_at(
+        F.regexp_extract_all(
+            text, F.lit(rf"{_written_name(field)}{_WS}:{_WS}(-?[0-9][0-9.eE+\-]*)"), F.lit(1)
+        ),
+        F.lit(-1),
     )
     is_number = ~type_name.isin("STRING", "BOOLEAN", "VOID") & ~is_non_scalar(type_name)
     return (

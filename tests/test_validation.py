@@ -33,6 +33,7 @@ CASES = [
     (' null\n', "skipped"),
     ('{"tagId":NaN,"channelId":"c","adsSourceId":"a","publisherChannelId":"p","connectionId":"n"}', "malformed"),
     ('{"tagId":"a:b","channelId":"c","adsSourceId":"a","publisherChannelId":"p","connectionId":"n"}', "valid"),
+    (r'{"\u0074a\u0067Id":1.50,"channelId":"c","adsSourceId":"a","publisherChannelId":"p","connectionI\u0064":-0}', "valid"),
 ]
 
 
@@ -54,6 +55,7 @@ def test_rules_on_hand_written_payloads(spark):
     numbers = got[2]
     assert (numbers["tagId"], numbers["channelId"], numbers["adsSourceId"]) == ("12", "true", "1.50")
     assert got[4]["tagId"] == "y"
+    assert (got[len(CASES) - 1]["tagId"], got[len(CASES) - 1]["connectionId"]) == ("1.50", "-0")
     assert got[8]["missing"] == ["tagId"]
 
 
