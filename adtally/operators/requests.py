@@ -28,18 +28,20 @@ def distinct_lines(log: DataFrame, columns: tuple[str, ...] = LINE_COLUMNS) -> D
     return log.select(*columns).distinct()
 
 
-def report_requests(log: DataFrame) -> DataFrame:
-    """Distinct report requests with ``params``: decoded name/value pairs in query order.
+def report_lines(lines: DataFrame) -> DataFrame:
+    """Report requests with ``params``: decoded name/value pairs in query order.
 
-    The route test is cheap and runs first (the method test reaches the Parquet scan); the query
-    string is decoded once per remaining request.
+    The route test is cheap and runs first; the query string is decoded once per remaining line.
     """
-    routed = distinct_lines(log.where(F.col("method") == F.lit(Q.REPORT_METHOD))).where(
-        Q.is_report_route(F.col("method"), Q.url_path(F.col("url")))
-    )
+    routed = lines.where(Q.is_report_route(F.col("method"), Q.url_path(F.col("url"))))
     return routed.withColumn("params", Q.query_pairs(Q.url_query(F.col("url"))))
 
 
+def report_requests(log: DataFrame) -> DataFrame:
+    """Distinct report requests; the method test comes first, so that it reaches the Parquet scan."""
+    return report_lines(distinct_lines(log.where(F.col("method") == F.lit(Q.REPORT_METHOD))))
+
+
 def _any(cols: list[Column]) -> Column:
     out = cols[0]
     for c in cols[1:]:
