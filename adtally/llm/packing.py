@@ -30,6 +30,9 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 1
 WAITING_EXAMPLES = 2048  # that a task chooses from
 WAITING_TOKENS = 2_000_000
+WORDS_PER_CALL = 1000
+WORD_END = r"(\pL)([!#$%&*,.:;?])"  # a token ends here, so a space changes none and words repeat more
+KNOWN_WORDS = 500_000  # that a worker keeps the tokens of
 
 PIECE_FIELDS = (
     "start long, length long, ids binary, loss_tokens long, example_tokens long, "
@@ -69,29 +72,36 @@ class _Waiting:
 def _sequences(waiting: _Waiting) -> Iterator[list[tuple[int, int, int]]]:
     """All waiting examples as sequences of pieces (example, start, length)."""
     room = np.array([waiting.room.tokens, waiting.room.segments, waiting.room.loss_tokens], float)
-    used = np.zeros(len(waiting.row), np.int64)
-    need = np.array([[len(i), 1, c[-1]] for i, c in zip(waiting.ids, waiting.loss, strict=True)], float)
-    open_ = need[:, 0] > 0
-    while open_.any():
+    used = [0] * len(waiting.row)
+    # What the rest of each example needs; no room fits one that is placed.
+    need = np.array([[len(i), 1, c[-1]] for i, c in zip(waiting.ids, waiting.loss, strict=True)], float).T.copy()
+    need[0, need[0] == 0] = np.inf
+    unplaced = int(np.isfinite(need[0]).sum())
+    while unplaced:
         left, pieces = room.copy(), []
-        while left[0] > 0 and left[1] > 0 and open_.any():
-            match = need @ (left / room**2)  # both in shares of a whole sequence
-            fits = open_ & (need <= left).all(axis=1)
-            chosen = int(np.argmax(np.where(fits if fits.any() else open_, match, -1.0)))
-            start = int(used[chosen])
-            length = int(need[chosen, 0])
-            if not fits.any():
-                running = waiting.loss[chosen]
+        while left[0] > 0 and left[1] > 0 and unplaced:
+            match = (left / room**2) @ need  # both in shares of a whole sequence
+            fitting = np.where((need[0] <= left[0]) & (need[2] <= left[2]), match, -np.inf)
+            chosen = int(np.argmax(fitting))
+            whole = fitting[chosen] > -np.inf
+            if not whole:
+                chosen = int(np.argmax(np.where(np.isfinite(need[0]), match, -np.inf)))
+            start, length = used[chosen], int(need[0, chosen])
+            running = waiting.loss[chosen]
+            if not whole:
                 most = int(np.searchsorted(running, running[start] + left[2], "right")) - 1 - start
                 length = min(length, int(left[0]), most)
                 if length == 0:  # no room for a token that bears loss
                     break
-            loss = waiting.loss[chosen][start + length] - waiting.loss[chosen][start]
+            loss = running[start + length] - running[start]
             pieces.append((chosen, start, length))
             left -= (length, 1, loss)
             used[chosen] += length
-            need[chosen] -= (length, 0, loss)
-            open_[chosen] = need[chosen, 0] > 0
+            if whole:
+                need[0, chosen] = np.inf
+                unplaced -= 1
+            else:
+                need[:, chosen] -= (length, 0, loss)
         yield pieces
 
 
@@ -181,30 +191,59 @@ def pack_examples(examples: DataFrame, keep: list[str], room: Room = Room()) ->
     return source.mapInArrow(run, schema)
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(vocabulary: str) -> Tokenizer:
-    return Tokenizer.from_str(vocabulary)
+class _Encoder:
+    """Token ids of whole texts. No token reaches across white space, so a word is encoded once.
 
+    New words are encoded together, as one text: the library spends more on a call than on a word.
+    """
 
-def _token_bytes(texts: pa.Array, tokenizer: Tokenizer, end: int) -> pa.Array:
-    """The ids of each text, with ``end`` behind them, as little-endian unsigned 32-bit numbers.
+    def __init__(self, vocabulary: str, end: int):
+        self.tokenizer, self.end = Tokenizer.from_str(vocabulary), end
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.first = np.zeros(1, np.int64)  # where each known word's tokens begin, and the end
+        self.tokens = np.empty(0, "<u4")
+
+    def _learn(self, new: list[str]) -> None:
+        groups = [new[i : i + WORDS_PER_CALL] for i in range(0, len(new), WORDS_PER_CALL)]
+        sizes, tokens = [np.diff(self.first)], [self.tokens]
+        encoded = self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, found in zip(groups, encoded, strict=True):
+            starts = np.cumsum([0] + [len(w) + 1 for w in group[:-1]])
+            places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.offsets))
+            word = np.searchsorted(starts, places, "right") - 1
+            sizes.append(np.bincount(word, minlength=len(group)))
+            tokens.append(np.array(found.ids, "<u4"))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        self.first = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        self.tokens = np.concatenate(tokens)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, closed by ``end``, as little-endian unsigned 32-bit numbers."""
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        texts = texts.cast(pa.large_string()).fill_null("")
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, WORD_END, r"\1 \2"))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn([w for w in distinct if w not in self.known])
+        word = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        sizes = np.diff(self.first)[word]
+        at = np.concatenate([[0], np.cumsum(sizes)])  # where each word's tokens go
+        tokens = self.tokens[np.arange(at[-1]) + np.repeat(self.first[word] - at[:-1], sizes)]
+        ends = at[np.asarray(words.offsets)[1:] - words.offsets[0].as_py()]
+        tokens = np.insert(tokens, ends, self.end).astype("<u4")
+        bounds = 4 * np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(tokens)]
+        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
-    No token reaches across white space, so each distinct word of the texts is encoded once.
-    """
-    words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
-    coded = words.flatten().dictionary_encode()
-    known = tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)
-    sizes = np.array([len(k.ids) for k in known], np.int64)
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    vocabulary = np.fromiter((i for k in known for i in k.ids), "<u4", int(first[-1]))
-    word = coded.indices.to_numpy()
-    at = np.concatenate([[0], np.cumsum(sizes[word])])  # where each word's tokens begin
-    tokens = vocabulary[np.arange(at[-1]) + np.repeat(first[word] - at[:-1], sizes[word])]
-    ends = at[np.asarray(words.offsets)[1:] - words.offsets[0].as_py()]
-    tokens = np.insert(tokens, ends, end).astype("<u4")
-    bounds = 4 * np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(tokens)]
-    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str, end: int) -> _Encoder:
+    """Kept by a Python worker from task to task, with the words that it knows."""
+    return _Encoder(vocabulary, end)
 
 
 def tokenized(documents: DataFrame, vocabulary_path: str, keep: list[str]) -> DataFrame:
@@ -220,10 +259,11 @@ def tokenized(documents: DataFrame, vocabulary_path: str, keep: list[str]) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+        encoder = _encoder(vocabulary, END_OF_TEXT)
         for batch in batches:
             for part in slices(batch, len(kept)):
-                ids = _token_bytes(part.columns[-1], _tokenizer(vocabulary), END_OF_TEXT)
-                yield pa.RecordBatch.from_arrays(part.columns[:-1] + [ids], names=[*kept, "ids"])
+                columns = part.columns[:-1] + [encoder.encode(part.columns[-1])]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, "ids"])
 
     return source.mapInArrow(run, schema)
 
