@@ -15,7 +15,11 @@ AFTER_THE_END = timedelta(hours=1)
 
 
 def replay_in_order(
-    export: DataFrame, root: str, handle: Callable[[DataFrame, int, DataFrame | None], None], parts: int
+    export: DataFrame,
+    root: str,
+    handle: Callable[[DataFrame, int, DataFrame | None], None],
+    parts: int,
+    stop_after: int | None = None,
 ) -> None:
     """Stream a topic export to ``handle(messages, batch, clock)`` in ``parts`` micro-batches.
 
@@ -23,7 +27,8 @@ def replay_in_order(
     of offsets from each partition and reads it in place, so copies of a record always come together.
     After the last part comes a batch without messages whose clock shows an hour after the last message;
     before, clock is null. The stream's checkpoint under ``root`` remembers the parts that are done: a
-    run that was stopped goes on behind them when it is called again with the same ``root``.
+    run that was stopped, as ``stop_after`` does after so many parts, goes on behind them when it is called
+    again with the same ``root``.
     """
     spark: SparkSession = export.sparkSession
     plan = f"{root}/plan"
@@ -52,7 +57,8 @@ def replay_in_order(
             handle(export.limit(0), batch, clock)
         done = part
 
-    while done < parts:
+    last = parts if stop_after is None else stop_after - 1
+    while done < last:
         numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         query = numbers.writeStream.option("checkpointLocation", f"{root}/state").foreachBatch(deliver)
         query.trigger(availableNow=True).start().awaitTermination()

@@ -44,6 +44,9 @@ PROGRESS_SCHEMA = T.StructType(
 QUARANTINE_SCHEMA = T.StructType(
     [*_RECORD, T.StructField("reason", T.StringType()), T.StructField("value", T.BinaryType())]
 )
+SAMPLE_SCHEMA = T.StructType(
+    [T.StructField("status", T.StringType()), *_RECORD, T.StructField("value", T.BinaryType())]
+)
 # A batch's folder, and which attempt at the batch wrote it.
 _FOLDERS = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
 
@@ -57,13 +60,15 @@ class CountStore:
     """The minute counts of one reporting job, under a folder of shared storage.
 
     ``counts`` holds the partial counts of each batch, ``merged`` the sums of all batches up to one, and
-    ``quarantine`` the invalid messages. ``progress`` has one row per topic partition and batch; it is
+    ``quarantine`` the invalid messages. With ``sample_size``, ``sample`` holds so many records of each status:
+    a look at the events themselves that leaves the counts as they are. ``progress`` has one row per topic partition and batch; it is
     written last and names the attempt whose files count. Files are only ever added: what a stopped run
     left half done is never read, and the store's own retention rules may remove it.
     """
 
     spark: SparkSession
     folder: str
+    sample_size: int = 0
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         schema = T.StructType([*schema.fields, *_FOLDERS])
@@ -104,6 +109,8 @@ class CountStore:
             self._write(_partial_counts(new), "counts", batch, attempt)
             invalid = new.where(F.col("status") == V.INVALID).select(*QUARANTINE_SCHEMA.fieldNames())
             self._write(invalid, "quarantine", batch, attempt)
+            if self.sample_size:
+                self._write(_sampled(new, messages, self.sample_size), "sample", batch, attempt)
             if batch % MERGE_EVERY == MERGE_EVERY - 1:
                 own = self._read("counts", LIVE_COUNTS_SCHEMA).where(F.col("attempt") == attempt)
                 merged = self._partial_counts().unionByName(own.drop("batch", "attempt"))
@@ -132,6 +139,31 @@ class CountStore:
         """Invalid messages with their reason and the bytes received."""
         return self._complete("quarantine", QUARANTINE_SCHEMA).drop("batch")
 
+    def sample(self) -> DataFrame:
+        """status (valid, skipped or an invalid message's reason), topic, partition, offset, timestamp, value.
+
+        The same records are drawn however the topic was cut into batches.
+        """
+        return _drawn(self._complete("sample", SAMPLE_SCHEMA).drop("batch"), self.sample_size)
+
+
+def _drawn(records: DataFrame, size: int) -> DataFrame:
+    """Of each status, the records whose names have the smallest MD5 digests.
+
+    The smallest of several parts are among the smallest of each part, so samples can be merged.
+    """
+    digest = F.md5(F.concat_ws("/", *model.RECORD_KEY).cast("binary"))
+    order = Window.partitionBy("status").orderBy(digest)
+    return records.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= size).drop("_rank")
+
+
+def _sampled(records: DataFrame, messages: DataFrame, size: int) -> DataFrame:
+    """A batch's sample. Values are fetched for the drawn records only, so that none is sorted."""
+    status = F.coalesce("reason", "status").alias("status")
+    drawn = _drawn(records.select(status, *model.RECORD_KEY), size)  # size rows for each of six statuses
+    found = messages.select(*model.RECORD_KEY, "timestamp", "value").join(F.broadcast(drawn), list(model.RECORD_KEY))
+    return found.select(*SAMPLE_SCHEMA.fieldNames()).distinct()
+
 
 def _new_records(messages: DataFrame, before: DataFrame) -> DataFrame:
     """The batch's records that were not read before, once each, decoded in one pass.

@@ -1,6 +1,7 @@
 """Live counts: any cut of the topic gives the batch report, and late events correct it."""
 
 import datetime as dt
+import hashlib
 from collections import Counter, defaultdict
 
 import brute_force as B
@@ -110,3 +111,31 @@ def test_a_batch_that_was_interrupted_or_repeated_counts_once(spark, tmp_path, m
     store.add(batch, 0)
     store.add(batch, 0)
     assert _tags(store) == {(1, 0): (1, 0)}
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_sample_is_the_same_for_any_cut(spark, data_dir_odd, parts):
+    by_status = defaultdict(dict)
+    for r in B.distinct_topic(data_dir_odd).itertuples():
+        status, reason, _, _ = B.classify(r.value)
+        digest = hashlib.md5(f"{r.topic}/{r.partition}/{r.offset}".encode()).hexdigest()
+        by_status[reason or status][digest] = (r.topic, r.partition, r.offset, r.value)
+    expected = {(s, *own[d]) for s, own in by_status.items() for d in sorted(own)[:7]}
+    found = streams.event_tap_sample(spark, data_dir_odd, 7, parts).drop("timestamp").collect()
+    assert len(found) == len(expected) > 20
+    assert {tuple(bytes(x) if isinstance(x, bytearray) else x for x in r) for r in found} == expected
+
+
+def test_report_moved_to_more_partitions_equals_an_uninterrupted_one(spark, data_dir_odd, monkeypatch):
+    seen = []
+    add = CountStore.add
+
+    def watched(store, messages, batch, **options):
+        seen.append((int(store.spark.conf.get("spark.sql.shuffle.partitions")), batch, messages.count()))
+        add(store, messages, batch, **options)
+
+    monkeypatch.setattr(CountStore, "add", watched)
+    found = streams.rescale_running_report(spark, data_dir_odd)
+    assert spark_rows(found) == spark_rows(topic_reports.count_all_dimensions(spark, data_dir_odd))
+    assert [s[:2] for s in seen] == [(8, 0), (8, 1), (16, 2), (16, 3), (16, 4)]
+    assert sum(s[2] for s in seen) == len(B.load(f"{data_dir_odd}/topic_messages.parquet"))
