@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally import model
-from adtally.functions.time_buckets import minute_start
+from adtally.functions.time_buckets import hour_start, minute_start
 
 WRITE_IDENTITY = ("collection", "key", "inventory_count", "createdAt")
 
@@ -176,3 +176,21 @@ def write_lag(docs: DataFrame, writes: DataFrame) -> DataFrame:
             F.max("lag").alias("max_lag_ms"),
         )
     )
+
+
+def hourly_documents(docs: DataFrame, writes: DataFrame) -> DataFrame:
+    """collection, key, hour_start, inventory_count, minutes: the documents of each id and hour as one.
+
+    Retried copies count once. The write log knows the end of the minute that a document counts (the
+    earliest, if its lines differ); a document without a line was written in the minute behind it.
+    """
+    ends = writes.groupBy(F.col("document_id").alias("_id")).agg(F.min("window_end").alias("window_end"))
+    once = keyed_documents(docs).join(ends, "_id", "left").groupBy(*WRITE_IDENTITY).agg(
+        F.min("window_end").alias("window_end")
+    )
+    end = F.coalesce("window_end", minute_start(F.timestamp_millis("createdAt")))
+    return (
+        once.withColumn("minute", end - F.expr("INTERVAL 1 MINUTE"))
+        .groupBy("collection", "key", hour_start("minute").alias("hour_start"))
+        .agg(F.sum("inventory_count").alias("inventory_count"), F.countDistinct("minute").alias("minutes"))
+    )

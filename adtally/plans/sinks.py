@@ -19,11 +19,13 @@ from adtally.operators import counts as C
 from adtally.operators import documents as D
 from adtally.operators import requests as Q
 from adtally.operators import validate as V
+from adtally.operators.bursts import corrected_counts, with_test_events
 from adtally.plans.topic_reports import events
-from adtally.session import new_run_dir, path_exists
+from adtally.session import new_run_dir, path_exists, stored
 from adtally.sources import topic as S
 from adtally.sources.tables import (
     read_dimension_map,
+    read_document_writes,
     read_report_documents,
     read_report_requests,
     read_topic_messages,
@@ -88,6 +90,52 @@ def batched_retried_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.read_delivered(spark, folder)
 
 
+# Archive --------------------------------------------------------------------------------------
+
+_ARCHIVE_KEY = ("collection", "key", "hour_start")
+_ARCHIVE_SCHEMA = "key string, hour_start timestamp, inventory_count double, minutes bigint, revision int, collection string"
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived documents, each as its latest revision has it."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], _ARCHIVE_SCHEMA)
+    latest = F.max(F.struct("revision", "inventory_count", "minutes")).alias("latest")
+    found = spark.read.schema(_ARCHIVE_SCHEMA).parquet(folder).groupBy(*_ARCHIVE_KEY).agg(latest)
+    return found.select(*_ARCHIVE_KEY, "latest.inventory_count", "latest.minutes", "latest.revision")
+
+
+def add_to_archive(spark: SparkSession, folder: str, documents: DataFrame) -> None:
+    """Archive hourly documents: those that are new or changed become the next revision.
+
+    Nothing is rewritten, and archiving the same documents again adds nothing.
+    """
+    archived = read_archive(spark, folder)
+    columns = [*_ARCHIVE_KEY, "inventory_count", "minutes"]
+    changed = stored(documents.select(*columns).subtract(archived.select(*columns)), "archive-changes")
+    if not changed.isEmpty():
+        revision = F.coalesce(archived.agg(F.max("revision")).scalar() + 1, F.lit(0)).cast("int")
+        changed.withColumn("revision", revision).write.mode("append").partitionBy("collection").parquet(folder)
+
+
+def archive_report_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the stored collections as one document per id and hour, without retried copies."""
+    folder = f"{new_run_dir(spark, 'archive')}/collections"
+    documents = read_report_documents(spark, data_dir)
+    add_to_archive(spark, folder, D.hourly_documents(documents, read_document_writes(spark, data_dir)))
+    return read_archive(spark, folder).drop("revision")
+
+
+def correct_test_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the minute reports without the start-up test events; return the counts that change."""
+    counts = stored(corrected_counts(with_test_events(events(spark, data_dir))), "burst-counts")
+    reports = counts.where(F.col("corrected_count") > 0).select(
+        *COUNT_KEY, "window_end", F.col("corrected_count").alias("inventory_count")
+    )
+    reports.write.partitionBy("dimension").parquet(f"{new_run_dir(spark, 'corrected-reports')}/counts")
+    return counts.where(F.col("test_count") > 0)
+
+
 # Keyed count table ---------------------------------------------------------------------------
 
 
