@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtally.llm.words import add_columns, lists, mix, shingles_of, slices, words_of
+from adtally.llm.words import add_columns, lists, mix, shingles_of, slices, text_bytes, words_of
 from adtally.operators.components import connected_components
 from adtally.session import stored
 from adtally.sources.tables import table_path
@@ -25,10 +25,11 @@ POSITIONS = 120
 BAND_POSITIONS = 5
 # A pair at the similarity limit agrees in fewer positions than this once in 50,000 pairs.
 LEAST_AGREEMENT = 0.65
-# Pairs that the hubs leave open are tested from the likeliest to the least likely: each step's links
-# unite classes, so that later and larger steps have fewer pairs left.
-AGREEMENT_STEPS = (0.8, 0.76, 0.72, LEAST_AGREEMENT)
-BLOCK_TEXTS = 512  # of a bucket, compared at a time with as many others
+# A bucket's texts are compared in blocks, two at a time in one task.
+BLOCK_TEXTS = 4096
+BLOCK_BYTES = 8 << 20
+FIRST_TESTED = 16  # likeliest partners of a text; their links often spare it the others
+BROADCAST_IDS = 1_000_000  # sent to all executors at most
 
 _STEP = np.array([0x9E3779B97F4A7C15], np.uint64)
 _ROW_BITS = 20  # of a sort key: the text's number; the rest holds the shingle
@@ -36,6 +37,7 @@ _FIELDS = [
     T.StructField("text_code", T.BinaryType()),
     T.StructField("signature", T.BinaryType()),
     T.StructField("bands", T.ArrayType(T.LongType())),
+    T.StructField("size", T.LongType()),
 ]
 
 
@@ -106,13 +108,12 @@ def _signed(texts: pa.Array) -> list[pa.Array]:
     key = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(texts), bands)).copy()
     for j in range(BAND_POSITIONS):
         key = mix(key * np.uint64(31) + rows[:, :, j])
-    # Two neighbouring bands together make a narrower bucket, whose hub is nearer to its members.
-    key = np.concatenate([key, mix(key[:, :-1] * np.uint64(3) + key[:, 1:])], axis=1)
     short = (signature >> np.uint64(48)).astype(np.uint16)
     return [
         pa.array([None if e else c.tobytes() for e, c in zip(empty, codes, strict=True)], pa.binary()),
         pa.array([s.tobytes() for s in short], pa.binary()),
         lists(pa.array(key[~empty].ravel().view(np.int64)), np.where(empty, 0, key.shape[1])),
+        pa.array(np.diff(text_bytes(texts)[1])),
     ]
 
 
@@ -159,29 +160,68 @@ def _with_values(pairs: DataFrame, values: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
-def _agreeing_pairs(rows: DataFrame, low: float, high: float) -> DataFrame:
-    """The pairs (a, b) of different classes whose signatures agree in a share from low to below high.
-
-    ``rows`` has task, rare, doc_id, class_id, signature. Within a task, the rare rows are compared
-    with the others.
+def _texts_of(ids: DataFrame, documents: DataFrame, most: int) -> DataFrame:
+    """doc_id, text of the given documents, at most ``most``; others aren't shuffled."""
+    ids = F.broadcast(ids) if most <= BROADCAST_IDS else ids
+    return documents.select("doc_id", F.col("text").cast("string").alias("text")).join(ids, "doc_id", "left_semi")
+
+
+class _Block:
+    """Texts of one task with their classes, which links unite."""
+
+    def __init__(self, part: pa.Table):
+        self.signature = np.frombuffer(b"".join(part["signature"].to_pylist()), np.uint16).reshape(-1, POSITIONS)
+        self.group = np.unique(np.array(part["class_id"].to_pylist()), return_inverse=True)[1]
+        keys, self.counts = shingle_counts(part["text"].combine_chunks())
+        text = (keys >> np.uint64(64 - _ROW_BITS)).astype(np.int64)
+        self.shingles = keys & np.uint64((1 << (64 - _ROW_BITS)) - 1)
+        self.first = np.searchsorted(text, np.arange(part.num_rows + 1))
+        self.total = np.bincount(text, self.counts, part.num_rows)
+
+    def similar(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Which of the others have a weighted Jaccard similarity of 0.8 or more with text i."""
+        own = slice(self.first[i], self.first[i + 1])
+        sizes = self.first[others + 1] - self.first[others]
+        which = np.repeat(np.arange(len(others)), sizes)
+        at = np.arange(len(which)) + np.repeat(self.first[others] - np.cumsum(sizes) + sizes, sizes)
+        place = np.minimum(np.searchsorted(self.shingles[own], self.shingles[at]), own.stop - own.start - 1)
+        equal = self.shingles[own][place] == self.shingles[at]
+        both = np.bincount(which, np.minimum(self.counts[own][place], self.counts[at]) * equal, len(others))
+        return both / (self.total[i] + self.total[others] - both) >= SIMILARITY
+
+    def links(self, few: np.ndarray, every: np.ndarray) -> list[tuple[int, int]]:
+        """Links between the few and the others that unite their classes, none more than that takes."""
+        found = []
+        for i in few:
+            agreement = (self.signature[every] == self.signature[i]).sum(axis=1)
+            near = np.flatnonzero(agreement >= LEAST_AGREEMENT * POSITIONS)
+            near = every[near[np.argsort(-agreement[near], kind="stable")]]
+            for tested in (near[:FIRST_TESTED], near[FIRST_TESTED:]):
+                apart = tested[self.group[tested] != self.group[i]]
+                for j in apart[self.similar(i, apart)] if len(apart) else ():
+                    if self.group[i] != self.group[j]:
+                        found.append((i, j))
+                        self.group[self.group == self.group[j]] = self.group[i]
+        return found
+
+
+def _links_of_tasks(rows: DataFrame) -> DataFrame:
+    """Links (a, b) between different classes, such that no two texts of a task are left apart wrongly.
+
+    ``rows`` has task, rare, doc_id, class_id, signature, text. Within a task, the rare rows are compared
+    with the others. Only links leave a task, fewer than it has classes.
     """
     def compare(part: pa.Table) -> pa.RecordBatch:
-        task, rare, own = (part.column(c).to_numpy() for c in ("task", "rare", "class_id"))
-        signature = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint16)
-        signature = signature.reshape(-1, POSITIONS)
+        task, rare = part["task"].to_numpy(), part["rare"].to_numpy()
         cuts = np.flatnonzero(np.concatenate([[True], task[1:] != task[:-1], [True]]))
-        one, other = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        found = []
         for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
-            few = start + np.flatnonzero(rare[start:stop])
-            every = start + np.flatnonzero(~rare[start:stop])
-            for i in few:
-                apart = every[own[every] != own[i]]
-                agreement = (signature[apart] == signature[i]).mean(axis=1)
-                apart = apart[(agreement >= low) & (agreement < high)]
-                one.append(np.full(len(apart), i))
-                other.append(apart)
-        ids = part.column("doc_id").combine_chunks()
-        ends = [ids.take(pa.array(np.concatenate(x))) for x in (one, other)]
+            own = rare[start:stop]
+            block = _Block(part.slice(start, stop - start))
+            links = block.links(np.flatnonzero(own), np.flatnonzero(~own))
+            found += [(start + i, start + j) for i, j in links]
+        ids = part["doc_id"].combine_chunks()
+        ends = [ids.take(pa.array([link[side] for link in found], pa.int64())) for side in (0, 1)]
         return pa.RecordBatch.from_arrays(ends, names=["a", "b"])
 
     def run(batches):
@@ -201,28 +241,33 @@ def _agreeing_pairs(rows: DataFrame, low: float, high: float) -> DataFrame:
 
     doc_id = rows.schema["doc_id"].dataType
     schema = T.StructType([T.StructField("a", doc_id), T.StructField("b", doc_id)])
-    found = rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, schema)
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, schema)
 
 
-def _open_comparisons(member: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
-    """Rows for ``_agreeing_pairs`` that bring together all texts of one bucket but different classes.
+def _open_comparisons(member: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows for ``_links_of_tasks``, still without signature and text, that bring together all texts of one bucket but different classes.
 
     One of two such texts is outside the bucket's largest class. These rare texts, in blocks, meet
     the blocks of all texts.
     """
+    def blocks(texts: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(texts / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES))
+
     placed = member.join(classes, "doc_id")
     mixed = (
         placed.groupBy("band", "class_id")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.sum("size").alias("size"))
         .groupBy("band")
-        .agg(F.sum("n").alias("members"), F.max(F.struct("n", "class_id")).alias("largest"))
+        .agg(
+            F.sum("n").alias("members"), F.sum("size").alias("size"),
+            F.max(F.struct("n", "class_id", "size")).alias("largest"),
+        )
         .where(F.col("members") > F.col("largest.n"))
         .select(
             "band",
             F.col("largest.class_id").alias("largest"),
-            F.ceil(F.col("members") / BLOCK_TEXTS).alias("blocks"),
-            F.ceil((F.col("members") - F.col("largest.n")) / BLOCK_TEXTS).alias("rare_blocks"),
+            blocks(F.col("members"), F.col("size")).alias("blocks"),
+            blocks(F.col("members") - F.col("largest.n"), F.col("size") - F.col("largest.size")).alias("rare_blocks"),
         )
     )
 
@@ -241,9 +286,7 @@ def _open_comparisons(member: DataFrame, classes: DataFrame, signed: DataFrame)
     met = placed.join(mixed, "band").select(
         "doc_id", "class_id", F.explode(F.concat(every, F.coalesce(few, F.array()))).alias("at")
     )
-    return met.select("at.task", "at.rare", "doc_id", "class_id").join(
-        signed.select("doc_id", "signature"), "doc_id"
-    )
+    return met.select("at.task", "at.rare", "doc_id", "class_id")
 
 
 def _unite(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -262,30 +305,34 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     Documents are linked if the weighted Jaccard similarity of their five-word shingles is 0.8 or
     more; a class is what links connect, named by its least doc_id. Texts with the same words are
     one text from the start, so thousands of copies cost one signature comparison. Within a band's
-    bucket, each text is first compared with two hubs: the one with the most copies, and one that is
-    drawn anew in every bucket. A text lies in 47 buckets. Then all texts that share a band but are
-    still in different classes are compared with each other.
+    bucket, each text is first compared with three hubs: the one with the most copies, the one with the
+    most company over all its buckets (the original of a group of edited copies), and one that is drawn
+    anew in every bucket. Then all texts that share a band but are still in different classes are compared
+    with each other.
     A null text or one without words is a class of its own. ``doc_id`` must be unique.
     """
     signed = add_columns(documents, _signed, _FIELDS, ["doc_id"])
     signed = stored(signed, "signatures")
-    texts = (
+    once = (
         signed.where(F.col("text_code").isNotNull())
         .groupBy("text_code")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.count("*").alias("copies"))
     )
-    first = stored(texts, "texts")
-    leaders = first.select("doc_id", "copies").join(signed.select("doc_id", "bands"), "doc_id")
-    member = leaders.select("doc_id", "copies", F.explode("bands").alias("band"))
+    first = stored(once, "texts")
+    member = first.select("doc_id", "copies", "size").join(signed.select("doc_id", "bands"), "doc_id")
+    member = member.select("doc_id", "copies", "size", F.explode("bands").alias("band"))
+    company = member.groupBy("band").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    member = stored(member.join(company, "band"), "members")
+    central = member.groupBy("doc_id").agg(F.sum("members").alias("company"))
     hubs = (
-        member.groupBy("band")
+        member.join(central, "doc_id")
+        .groupBy("band")
         .agg(
-            F.count("*").alias("members"),
-            F.max(F.struct("copies", -F.col("doc_id"))).alias("most"),
+            F.max(F.struct("copies", "doc_id")).alias("most"),
+            F.max(F.struct("company", "doc_id")).alias("central"),
             F.min(F.struct(F.xxhash64("doc_id", "band"), "doc_id")).alias("drawn"),
         )
-        .where(F.col("members") > 1)
-        .select("band", F.array(-F.col("most.col2"), F.col("drawn.doc_id")).alias("hubs"))
+        .select("band", F.array("most.doc_id", "central.doc_id", "drawn.doc_id").alias("hubs"))
     )
     pairs = (
         member.join(hubs, "band")
@@ -296,18 +343,16 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     )
     likely = _pairs_that(_signatures_agree, _with_values(pairs, signed, "signature"), "signature")
     likely = stored(likely, "pairs")
-    links = _pairs_that(_texts_overlap, _with_values(likely, documents, "text"), "text")
+    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = _texts_of(ids, documents, 2 * likely.count())
+    links = _pairs_that(_texts_overlap, _with_values(likely, texts, "text"), "text")
     classes = _unite(first.select("doc_id", F.col("doc_id").alias("class_id")), links)
-    narrow = leaders.select("doc_id", F.explode(F.slice("bands", 1, POSITIONS // BAND_POSITIONS)).alias("band"))
-    shared = narrow.groupBy("band").count().where("count > 1").select("band")
-    narrow = stored(narrow.join(shared, "band"), "members")
-    high = 2.0
-    for low in AGREEMENT_STEPS:
-        near = _agreeing_pairs(_open_comparisons(narrow, classes, signed), low, high)
-        links = stored(_pairs_that(_texts_overlap, _with_values(near, documents, "text"), "text"), "links")
-        if not links.isEmpty():
-            classes = _unite(classes, links)
-        high = low
+    met = stored(_open_comparisons(member, classes), "comparisons")
+    texts = _texts_of(met.select("doc_id").distinct(), documents, met.count())
+    found = met.join(signed.select("doc_id", "signature"), "doc_id").join(texts, "doc_id")
+    links = stored(_links_of_tasks(found), "links")
+    if not links.isEmpty():
+        classes = _unite(classes, links)
     named = first.join(classes, "doc_id").select("text_code", "class_id", "copies")
     sizes = named.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
     named = named.drop("copies").join(sizes, "class_id")
