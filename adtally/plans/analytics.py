@@ -23,7 +23,7 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events per UTC hour, dimension and key."""
-    return R.hourly_rollup(events(spark, data_dir))
+    return R.hourly_rollup(events(spark, data_dir, model.KEYED_FIELDS))
 
 
 def inventory_cube_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def peak_minute_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last sighting, active minutes and events of every key."""
-    return R.key_activity_profile(events(spark, data_dir))
+    return R.key_activity_profile(events(spark, data_dir, model.KEYED_FIELDS))
 
 
 def new_keys_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of each dimension first seen in each hour."""
-    return R.new_keys_per_hour(events(spark, data_dir))
+    return R.new_keys_per_hour(events(spark, data_dir, model.KEYED_FIELDS))
 
 
 def distinct_keys_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,12 @@ def distinct_keys_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_share_per_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's share of all valid events, to show skew and hot keys."""
-    return R.key_share_per_dimension(events(spark, data_dir))
+    return R.key_share_per_dimension(events(spark, data_dir, model.KEYED_FIELDS))
 
 
 def dimension_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, valid events next to each dimension's summed counts (all must be equal)."""
-    ev = events(spark, data_dir)
+    ev = events(spark, data_dir, model.KEYED_FIELDS)
     return R.dimension_sum_check(ev, C.minute_counts(ev))
 
 
@@ -79,12 +79,12 @@ def approx_count_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_connections_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct connection ids per minute."""
-    return R.approx_distinct_per_minute(events(spark, data_dir), "connectionId")
+    return R.approx_distinct_per_minute(events(spark, data_dir, ("connectionId",)), "connectionId")
 
 
 def approx_top_tags_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter tags of each hour from a bounded frequent-items sketch."""
-    return R.approx_heavy_hitters(events(spark, data_dir), "tagId")
+    return R.approx_heavy_hitters(events(spark, data_dir, ("tagId",)), "tagId")
 
 
 def events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_tag_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free per-tag minute series, zeros included."""
-    tag_counts = C.dimension_counts(events(spark, data_dir), "tagId")
+    tag_counts = C.dimension_counts(events(spark, data_dir, ("tagId",)), "tagId")
     return R.dense_minute_series(tag_counts, "tagId").select(
         "tagId", "window_start", "inventory_count"
     )
@@ -107,7 +107,7 @@ def dense_tag_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_anomaly_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes where a tag's count jumps above median + 5 robust deviations of its own series."""
-    tag_counts = C.dimension_counts(events(spark, data_dir), "tagId")
+    tag_counts = C.dimension_counts(events(spark, data_dir, ("tagId",)), "tagId")
     return R.robust_spikes(tag_counts, "tagId", threshold=5.0, min_minutes=10)
 
 
@@ -117,7 +117,7 @@ def inventory_forecast_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     The forecast hour follows the last hour that holds events; one scalar (that hour) is read
     back to the driver to anchor the forecast.
     """
-    ev = events(spark, data_dir)
+    ev = events(spark, data_dir, ("tagId",))
     last_hour = ev.agg(F.max(hour_start("timestamp")).alias("h")).first()["h"]
     if last_hour is None:
         return R.hourly_forecast(ev, F.current_timestamp(), "tagId").limit(0)

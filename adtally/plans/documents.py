@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally import model
 from adtally.operators import documents as D
 from adtally.plans.topic_reports import events
 from adtally.sources.tables import read_document_writes, read_report_documents
@@ -79,7 +80,8 @@ def documents_to_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_documents_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored report totals compared with a recount of the retained topic, per dimension and key."""
-    return D.reconcile_with_recount(read_report_documents(spark, data_dir), events(spark, data_dir))
+    counted = events(spark, data_dir, model.KEYED_FIELDS)
+    return D.reconcile_with_recount(read_report_documents(spark, data_dir), counted)
 
 
 def stored_inventory_per_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
