@@ -148,7 +148,27 @@ def test_task_that_dies_and_runs_again_neither_loses_nor_doubles_documents(spark
         with pytest.raises(OSError):
             writer.write(dying())
         writer.commit([writer.write(reversed(docs))])
-    assert spark_rows(delivery.read_delivered(spark, str(tmp_path))) == normalise_rows(docs)
+        assert spark_rows(delivery.read_delivered(spark, str(tmp_path))) == normalise_rows(docs)
+    assert len(list((tmp_path / "manifests").iterdir())) == 1
+
+
+def test_a_delivery_counts_only_with_its_manifest(spark, tmp_path):
+    docs = spark.createDataFrame([("tag", "a", 1.0, 5), ("channel", None, 2.0, 6)], "collection string, key string, "
+                                 "inventory_count double, createdAt long")
+    writer = delivery.CollectionsWriter({"folder": str(tmp_path)})
+    writer.write(tuple(r) for r in docs.collect())  # the driver is stopped before it commits
+    assert delivery.read_delivered(spark, str(tmp_path)).count() == 0
+    for _ in range(2):
+        delivery.deliver(docs, folder=str(tmp_path))
+    assert set(spark_rows(delivery.read_delivered(spark, str(tmp_path))).values()) == {2}
+
+
+def test_stores_are_found_under_the_names_that_spark_uses(monkeypatch):
+    opened = []
+    monkeypatch.setattr(delivery.fs, "FileSystem", type("Store", (), {"from_uri": opened.append}))
+    for folder in ("s3a://bucket/a b", "s3://bucket/x", "hdfs://host:1/x", "/local/x", "file:///x"):
+        delivery.open_store(folder)
+    assert opened == ["s3://bucket/a b", "s3://bucket/x", "hdfs://host:1/x", "/local/x", "file:///x"]
 
 
 def test_reporting_job_fills_the_collections(spark, data_dir_odd, tmp_path, monkeypatch):
