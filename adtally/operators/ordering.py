@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 DEFAULT_RANGE = 1 << 20
 
 
-def late_rows(
+def with_previous_max(
     df: DataFrame,
     order_col: str,
     ts_col: str,
     by: Sequence[str] = (),
     range_size: int = DEFAULT_RANGE,
 ) -> DataFrame:
-    """Rows whose ``ts_col`` is earlier than the largest ``ts_col`` of any row with a lower
-    ``order_col`` in the same ``by`` group; adds ``_prev_max`` and ``_lateness_us``."""
+    """Add ``_prev_max``: the largest ``ts_col`` of any row with a lower ``order_col`` in the same
+    ``by`` group, null for the first."""
     by = list(by)
     rng = F.floor(F.col(order_col) / range_size).alias("_range")
     ranged = df.withColumn("_range", rng)
@@ -38,10 +38,21 @@ def late_rows(
     carry = summary.select(*by, "_range", F.max("_range_max").over(before).alias("_carry"))
     joined = ranged.join(carry, [*by, "_range"])
     prev = F.greatest(F.col("_prev_in_range"), F.col("_carry"))
-    out = joined.withColumn("_prev_max", prev).withColumn(
-        "_lateness_us", F.unix_micros("_prev_max") - F.unix_micros(ts_col)
-    )
-    return out.where(F.col("_lateness_us") > 0).drop("_range", "_prev_in_range", "_carry")
+    return joined.withColumn("_prev_max", prev).drop("_range", "_prev_in_range", "_carry")
+
+
+def late_rows(
+    df: DataFrame,
+    order_col: str,
+    ts_col: str,
+    by: Sequence[str] = (),
+    range_size: int = DEFAULT_RANGE,
+) -> DataFrame:
+    """Rows whose ``ts_col`` is earlier than the largest ``ts_col`` of any row with a lower
+    ``order_col`` in the same ``by`` group; adds ``_prev_max`` and ``_lateness_us``."""
+    lateness = F.unix_micros("_prev_max") - F.unix_micros(ts_col)
+    out = with_previous_max(df, order_col, ts_col, by, range_size).withColumn("_lateness_us", lateness)
+    return out.where(F.col("_lateness_us") > 0)
 
 
 def sequence_gaps(

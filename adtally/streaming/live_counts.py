@@ -23,6 +23,7 @@ from adtally import model
 from adtally.functions.time_buckets import minute_start
 from adtally.operators import validate as V
 from adtally.operators.counts import long_events
+from adtally.operators.ordering import with_previous_max
 from adtally.session import path_exists
 
 PARTITION = ("topic", "partition")
@@ -51,6 +52,14 @@ SAMPLE_SCHEMA = T.StructType(
 _FOLDERS = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
 
 
+class InvalidMessage(Exception):
+    """The message that stopped a job, and the number of valid events before it."""
+
+    def __init__(self, topic: str, partition: int, offset: int, reason: str, valid_before: int):
+        super().__init__(f"invalid message in {topic}/{partition}@{offset}: {reason}")
+        self.place = (topic, partition, offset, reason, valid_before)
+
+
 def _totals() -> list:
     return [F.sum(c).alias(c) for c in ("inventory_count", "late_count")]
 
@@ -61,7 +70,8 @@ class CountStore:
 
     ``counts`` holds the partial counts of each batch, ``merged`` the sums of all batches up to one, and
     ``quarantine`` the invalid messages. With ``sample_size``, ``sample`` holds so many records of each status:
-    a look at the events themselves that leaves the counts as they are. ``progress`` has one row per topic partition and batch; it is
+    a look at the events themselves that leaves the counts as they are. With ``stop_on_invalid``, a batch that
+    holds an invalid message raises InvalidMessage and counts nothing. ``progress`` has one row per topic partition and batch; it is
     written last and names the attempt whose files count. Files are only ever added: what a stopped run
     left half done is never read, and the store's own retention rules may remove it.
     """
@@ -69,6 +79,7 @@ class CountStore:
     spark: SparkSession
     folder: str
     sample_size: int = 0
+    stop_on_invalid: bool = False
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         schema = T.StructType([*schema.fields, *_FOLDERS])
@@ -106,6 +117,8 @@ class CountStore:
         before = before.select(*PROGRESS_SCHEMA.fieldNames())
         new = _new_records(messages, before).persist()
         try:
+            if self.stop_on_invalid:
+                self._stop_at_invalid(new)
             self._write(_partial_counts(new), "counts", batch, attempt)
             invalid = new.where(F.col("status") == V.INVALID).select(*QUARANTINE_SCHEMA.fieldNames())
             self._write(invalid, "quarantine", batch, attempt)
@@ -119,6 +132,25 @@ class CountStore:
         finally:
             new.unpersist()
 
+    def _stop_at_invalid(self, records: DataFrame) -> None:
+        """Raise for the batch's first invalid message, if there is one.
+
+        A record arrives at the latest time in its partition so far; records that arrive together are taken by
+        topic, partition and offset.
+        """
+        timed = with_previous_max(records, "offset", "timestamp", PARTITION)
+        arrival = F.greatest("timestamp", "_prev_max", "reached").alias("arrival")
+        ordered = timed.select("status", "reason", F.struct(arrival, *model.RECORD_KEY).alias("at"))
+        first = ordered.where(F.col("status") == V.INVALID).agg(F.min(F.struct("at", "reason")).alias("first"))
+        stop = first.first()["first"]
+        if stop is None:
+            return
+        before = ordered.where((F.col("status") == V.VALID) & (F.col("at") < first.select("first.at").scalar()))
+        counted = self._partial_counts().where(F.col("dimension") == model.KEYED_FIELDS[0])
+        earlier = counted.agg(F.coalesce(F.sum("inventory_count"), F.lit(0))).first()[0]
+        at = stop["at"]
+        raise InvalidMessage(at["topic"], at["partition"], at["offset"], stop["reason"], int(earlier) + before.count())
+
     def _partial_counts(self) -> DataFrame:
         """The latest sums, and the partial counts of the batches since."""
         merged = self._complete("merged", LIVE_COUNTS_SCHEMA)

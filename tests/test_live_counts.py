@@ -139,3 +139,27 @@ def test_report_moved_to_more_partitions_equals_an_uninterrupted_one(spark, data
     assert spark_rows(found) == spark_rows(topic_reports.count_all_dimensions(spark, data_dir_odd))
     assert [s[:2] for s in seen] == [(8, 0), (8, 1), (16, 2), (16, 3), (16, 4)]
     assert sum(s[2] for s in seen) == len(B.load(f"{data_dir_odd}/topic_messages.parquet"))
+
+
+@pytest.mark.parametrize("which", ["data_dir_small", "data_dir_odd"])
+def test_stopping_mode_names_the_first_invalid_message(spark, which, request):
+    data_dir = request.getfixturevalue(which)
+    reached, records = {}, []
+    for r in B.distinct_topic(data_dir).sort_values("offset").itertuples():
+        own = r.topic, r.partition
+        reached[own] = max(reached.get(own, r.timestamp), r.timestamp)
+        records.append((reached[own], *own, r.offset, *B.classify(r.value)[:2]))
+    records.sort(key=lambda r: r[:4])
+    first = next(i for i, r in enumerate(records) if r[4] == "invalid")
+    valid = sum(r[4] == "valid" for r in records[:first])
+    found = streams.fail_on_invalid_mode(spark, data_dir).collect()
+    assert [tuple(r) for r in found] == [(*records[first][1:4], records[first][5], valid)]
+
+
+def test_stopping_mode_counts_what_is_valid(spark, tmp_path):
+    store = CountStore(spark, str(tmp_path / "store"), stop_on_invalid=True)
+    store.add(_records(spark, (0, 1, _minute(0), EVENT), (0, 2, _minute(7), b"null")), 0)
+    with pytest.raises(live_counts.InvalidMessage, match="t/0@4: malformed") as stop:
+        store.add(_records(spark, (0, 3, _minute(8), EVENT), (0, 4, _minute(8), b"{"), (0, 5, _minute(9), b"")), 1)
+    assert stop.value.place[-1] == 2
+    assert _tags(store) == {(1, 0): (1, 0)}

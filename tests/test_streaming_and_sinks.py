@@ -83,8 +83,6 @@ def test_fail_mode_raises_on_invalid_and_passes_clean_input(spark, data_dir_smal
         V.fail_on_invalid(classified).count()
     clean = classified.where(F.col("status") != V.INVALID)
     assert V.fail_on_invalid(clean).count() == clean.count()
-    stop = streams.fail_on_invalid_mode(spark, data_dir_small).first()
-    assert stop["reason"] in model.REASONS
 
 
 def test_sink_documents_and_shapes(spark, data_dir_small):
