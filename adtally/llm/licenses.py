@@ -1,6 +1,6 @@
 """Documents whose whole text is a known licence, by digest of a canonical form.
 
-Texts that differ only in case, punctuation, spacing, copyright lines or in British and American
+Texts that differ only in case, punctuation, spacing, title, copyright lines or in British and American
 spelling have one canonical form and one digest. Documents are joined with the known digests; only
 DataFrame operations are used.
 """
@@ -38,12 +38,16 @@ _MARK = r"(?:copyright|\(c\)|©)"
 # A licence's own sentences can also have "copyright" or "(c)" at the head of a line. A statement has a
 # year or a placeholder behind it, or stands before all other text.
 COPYRIGHT_LINE = rf"(?m)^[^\p{{L}}\p{{N}}\n]*{_MARK}(?:{_MARK}|[ \t:,])*(?:\d{{4}}|[<\[{{])[^\n]*$"
-FIRST_LINES = rf"\A(?:[^\p{{L}}\p{{N}}(©]*+{_MARK}[^\n]*+)+"
+# Licences are stored with and without their name on top.
+TITLE = r"\A[^\p{L}\p{N}]*+(?:the )?(?:[\p{L}\p{N}.-]+\s+){1,4}?licen[cs]e\b(?:\s*\([^)\n]*\))?"
+FIRST_LINES = rf"\A(?:[^\p{{L}}\p{{N}}(©]*+(?:{_MARK}[^\n]*+|all rights reserved\b))+"
 
 
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of the canonical text; null for a null text or one without letters and digits."""
-    text = F.regexp_replace(F.regexp_replace(F.lower(text), FIRST_LINES, " "), COPYRIGHT_LINE, " ")
+    text = F.lower(text)
+    for dropped in (TITLE, FIRST_LINES, TITLE, COPYRIGHT_LINE):
+        text = F.regexp_replace(text, dropped, " ")
     words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for spelling, same in EQUIVALENT.items():
         words = F.replace(words, F.lit(spelling.replace("-", " ")), F.lit(same))

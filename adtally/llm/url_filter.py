@@ -55,9 +55,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def match_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """page_id, listed, entries for every capture: the entries that covered it when it was fetched.
+    """page_id, fetched_at, listed, entries for every capture: the entries that covered it when it was fetched.
 
-    ``captures`` has page_id, url and fetched_at. A capture without an address or a time matches
+    ``captures`` has page_id, url and fetched_at; a page may be captured often. Equal captures have one row. A capture without an address or a time matches
     nothing. An interval includes its first moment, not its last. Intervals and captures meet month by
     month, which splits the captures of a busy host over many join keys.
     """
@@ -76,10 +76,8 @@ def match_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         F.explode_outer(address_keys(F.col("url"))).alias("key"),
     )
     at = F.col("fetched_at")
-    found = wanted.join(valid, ["key", "month"]).where((F.col("valid_from") <= at) & (at < F.col("valid_to")))
-    found = found.groupBy("page_id").agg(F.sort_array(F.collect_set("key")).alias("entries"))
-    return captures.select("page_id").join(found, "page_id", "left").select(
-        "page_id",
-        F.col("entries").isNotNull().alias("listed"),
-        F.coalesce("entries", F.array().cast("array<string>")).alias("entries"),
-    )
+    valid = valid.select(F.col("key").alias("entry"), F.col("month").alias("valid_month"), "valid_from", "valid_to")
+    covered = (F.col("key") == F.col("entry")) & (F.col("month") == F.col("valid_month"))
+    found = wanted.join(valid, covered & (F.col("valid_from") <= at) & (at < F.col("valid_to")), "left")
+    found = found.groupBy("page_id", "fetched_at").agg(F.sort_array(F.collect_set("entry")).alias("entries"))
+    return found.select("page_id", "fetched_at", (F.size("entries") > 0).alias("listed"), "entries")

@@ -83,6 +83,35 @@ def test_licences_match_in_other_spelling(spark):
     assert {r.doc_id: r.license_ids for r in found} == {1: ["MIT"], 2: [], 3: [], 4: [], 5: ["Zlib"]}
 
 
+def test_licences_match_with_and_without_their_heading(spark):
+    """Headings as licence files have them; the holders are made up for the test."""
+    headings = {
+        "MIT": ["MIT License\n\nCopyright (c) 2020 A. Holder\n\n", "The MIT License (MIT)\n\nCopyright (c) A. Holder\n", ""],
+        "BSD-3-Clause": ["BSD 3-Clause License\n\nCopyright (c) 2020, A. Holder\nAll rights reserved.\n\n", "Copyright A. Holder\n"],
+        "BSD-2-Clause": ["Copyright (c) 2020, A. Holder. All rights reserved.\n"],
+        "ISC": ["ISC License\n\nCopyright (c) 2020 A. Holder <a@example.org>\n\n", "The ISC License\n\n"],
+    }
+    rows = []
+    for name, own in headings.items():
+        body = LICENSE_TEXTS[name].partition("\n")[2]
+        rows += [(len(rows) + i, name, heading + body) for i, heading in enumerate(own)]
+    documents = spark.createDataFrame(rows, "doc_id long, name string, text string")
+    found = licenses.match_licenses(documents, licenses.known_licenses(spark)).collect()
+    assert {r.doc_id: r.license_ids for r in found} == {i: [name] for i, name, _ in rows}
+    assert licenses.match_licenses(documents.limit(0), licenses.known_licenses(spark)).count() == 0
+
+
+def test_captures_of_one_page_are_judged_one_by_one(spark):
+    entries = spark.sql("SELECT 'a.org' AS entry, timestamp'2024-02-01' AS changed_at, 'add' AS action")
+    days = [(1, "2024-01-05"), (1, "2024-02-05"), (1, "2024-02-05"), (1, None)]
+    pages = spark.createDataFrame(days, "page_id long, at string")
+    pages = pages.selectExpr("page_id", "'http://a.org/x' AS url", "timestamp(at) AS fetched_at")
+    found = url_filter.match_captures(pages, entries).selectExpr("month(fetched_at) AS month", "listed").collect()
+    assert sorted((r.month or 0, r.listed) for r in found) == [(0, False), (1, False), (2, True)]
+    assert url_filter.match_captures(pages.limit(0), entries).count() == 0
+    assert not url_filter.match_captures(pages, entries.limit(0)).where("listed").count()
+
+
 def test_captures_match_entries_valid_at_fetch_time(spark):
     entries = [("example.com", "2024-01-10", "add"), ("example.com", "2024-03-01", "remove"), ("b.org/x", "2024-02-01", "add")]
     pages = [(1, "http://a.Example.com/p", "2024-01-09"), (2, "http://a.example.com/p", "2024-01-10"), (3, "example.com", "2024-03-01"),
