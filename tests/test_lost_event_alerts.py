@@ -1,16 +1,19 @@
 """Alerts for lost events against a comparison of every request with every event of its ids."""
 
 import datetime as dt
+import time
 from collections import defaultdict
 
 import brute_force as B
 import pytest
 from helpers import normalise_rows, spark_rows
+from pyspark.sql.streaming import StreamingQueryListener
 
 from adtally import model
 from adtally.operators import requests as Q
 from adtally.plans import streams
 from adtally.sources.tables import read_report_requests
+from adtally.streaming.lost_events import SEEN_SCHEMA, LostEventStore
 
 
 @pytest.mark.parametrize("which", ["data_dir_small", "data_dir_odd"])
@@ -49,3 +52,46 @@ def test_five_minutes_either_way(spark, tmp_path):
     spark.createDataFrame(messages, model.TOPIC_SCHEMA).write.parquet(f"{tmp_path}/topic_messages.parquet")
     found = streams.lost_event_alerts(spark, str(tmp_path)).collect()
     assert sorted(r.seq for r in found) == [2, 3, 6]
+
+
+def test_open_requests_wait_for_later_batches_without_a_state_store(spark, tmp_path):
+    """Made-up rows: an event may come a batch later than its request, and a lost one is reported once."""
+    store = LostEventStore(spark, str(tmp_path / "store"))
+    minute = 60_000_000
+
+    def add(batch, *rows):
+        rows = [(kind, seq, at * minute, *[i] * 6) for kind, seq, at, i in rows]
+        store.add(spark.createDataFrame(rows, SEEN_SCHEMA), batch)
+        return sorted(r.seq for r in store.lost().collect())
+
+    assert store.lost().count() == 0
+    assert add(0, ("request", 1, 100, "a"), ("request", 2, 100, "b"), ("event", None, 101, "c")) == []
+    assert add(1, ("event", None, 104, "a"), ("request", 3, 106, "c"), ("request", 2, 100, "b")) == []
+    assert add(2, ("mark", None, 136, None)) == [2]
+    assert add(2, ("mark", None, 136, None), ("request", 4, 90, "d")) == [2]
+    assert add(3, ("request", 2, 100, "b"), ("mark", None, 200, None)) == [2]
+
+
+def test_alerts_keep_no_rows_in_a_state_store(spark, data_dir_small):
+    seen = []
+
+    class Watch(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            pass
+
+        def onQueryProgress(self, event):
+            seen.append(len(event.progress.stateOperators))
+
+        def onQueryTerminated(self, event):
+            seen.append(None)
+
+    watch = Watch()
+    spark.streams.addListener(watch)
+    try:
+        streams.lost_event_alerts(spark, data_dir_small)
+        deadline = time.monotonic() + 30
+        while seen.count(None) < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(watch)
+    assert {n for n in seen if n is not None} == {0}
