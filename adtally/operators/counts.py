@@ -83,19 +83,23 @@ def last_seen_counts(
     """Minute counts that also carry the six ids of the group's last event.
 
     The last event is the one with the highest (timestamp, partition, offset); its ids replace
-    earlier ones entirely, so an absent publisherId stays null. ``max_by`` is a mergeable
-    aggregate, so hot keys are still reduced before the shuffle.
+    earlier ones entirely, so an absent publisherId stays null. Copies of a record count once. The events
+    of a window are brought together first: copies are removed and all dimensions counted where they
+    are, so that events are shuffled once, and not again with their ids for each dimension.
     """
-    long = long_events(
-        events, dims, keep=[*model.EVENT_FIELDS, "timestamp", "partition", "offset"], duration=duration
-    )
-    counted = long.groupBy("window", "dimension", "key").agg(
+    window = minute_window("timestamp", duration)
+    together = events.select("*", window.start.alias("window_start"), window.end.alias("window_end"))
+    together = together.repartition("window_start").distinct()
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("key")) for d in dims])
+    carried = [*model.EVENT_FIELDS, "timestamp", "partition", "offset"]
+    long = together.select("window_start", "window_end", *carried, F.inline(pairs))
+    counted = long.groupBy("window_start", "window_end", "dimension", "key").agg(
         F.count(F.lit(1)).cast("double").alias("inventory_count"),
         F.max_by(_ids_struct(), _event_order()).alias("last"),
     )
     return counted.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        "window_start",
+        "window_end",
         "dimension",
         "key",
         "inventory_count",

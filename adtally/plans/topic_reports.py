@@ -94,9 +94,14 @@ def publisher_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.dimension_counts(ev, "publisherId")
 
 
+def _read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events as the export holds them, copies included, for counts that remove copies themselves."""
+    return V.valid_events(read_topic_messages(spark, data_dir), dedupe=False)
+
+
 def last_seen_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute counts carrying the six ids of each group's last event."""
-    return C.last_seen_counts(events(spark, data_dir))
+    return C.last_seen_counts(_read_events(spark, data_dir))
 
 
 def print_results(rows: Iterable[Row]) -> None:

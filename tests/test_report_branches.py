@@ -84,3 +84,8 @@ def test_forecast_against_the_held_out_hour(spark, data_dir_small):
     nothing_known = sum(abs(sum(held_out.values()) / len(tags) - held_out[t]) for t in tags)
     assert error < nothing_known
     assert abs(sum(forecast.values()) / sum(held_out.values()) - 1) < 0.5
+
+
+def test_events_are_shuffled_once_for_last_seen_ids(spark, data_dir_small):
+    plan = topic_reports.last_seen_attributes(spark, data_dir_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
