@@ -117,7 +117,7 @@ def flat_results(
 
     ``tap`` (such as ``print_results``) is off by default; it is given the results of each partition.
     """
-    results = C.flat_results(C.last_seen_counts(events(spark, data_dir)))
+    results = C.flat_results(C.last_seen_counts(_read_events(spark, data_dir)))
     if tap:
         results = stored(results, "flat-results")
         results.foreachPartition(tap)

@@ -89,3 +89,8 @@ def test_forecast_against_the_held_out_hour(spark, data_dir_small):
 def test_events_are_shuffled_once_for_last_seen_ids(spark, data_dir_small):
     plan = topic_reports.last_seen_attributes(spark, data_dir_small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_events_are_shuffled_once_for_flat_results(spark, data_dir_small):
+    plan = topic_reports.flat_results(spark, data_dir_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
