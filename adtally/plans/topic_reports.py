@@ -130,7 +130,7 @@ def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Stand-in for merging partial results of two consumers of the same minutes; the merged
     counts equal one full count, and each row keeps the left (even) side's last-seen ids.
     """
-    ev = events(spark, data_dir)
+    ev = _read_events(spark, data_dir)
     left = C.last_seen_counts(ev.where(F.col("partition") % 2 == 0))
     right = C.last_seen_counts(ev.where(F.col("partition") % 2 == 1))
     return C.merge_partial_counts(left, right)

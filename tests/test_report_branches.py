@@ -94,3 +94,8 @@ def test_events_are_shuffled_once_for_last_seen_ids(spark, data_dir_small):
 def test_events_are_shuffled_once_for_flat_results(spark, data_dir_small):
     plan = topic_reports.flat_results(spark, data_dir_small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_partial_counts_are_merged_where_they_were_made(spark, data_dir_small):
+    plan = topic_reports.merge_partial_counts(spark, data_dir_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one for each side's events
