@@ -14,3 +14,16 @@ def test_repeats_are_found_whatever_earlier_documents_hold(spark, prose):
     whole = {r.doc_id for r in found if r.start <= 42 and r.stop >= 98 and r.doc_id % 4 == 3}
     assert len(whole) >= 0.9 * cases
     assert all(r.doc_id % 4 == 3 for r in found)
+
+
+def test_every_shared_run_is_found_beside_many_partial_sources(spark, prose):
+    """Texts made up for the test: for each repeated passage, earlier documents hold all its runs of 49 words."""
+    rows, cases = [], 20
+    for i in range(cases):
+        passage = prose(60)
+        texts = [passage[k : k + 49] for k in range(12)] + [passage, passage]
+        rows += [(14 * i + k, " ".join(prose(40) + t + prose(40))) for k, t in enumerate(texts)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {(r.doc_id, *r.source_ids) for r in found if r.start <= 40 and r.stop >= 100}
+    assert whole == {(14 * i + 13, 14 * i + 12) for i in range(cases)}
+    assert len(found) == cases
