@@ -1,6 +1,9 @@
 """Recall of repeated passages whose parts also stand in earlier documents."""
 
-from adtally.llm.repeated_passages import repeated_passages
+import pyarrow as pa
+
+from adtally.llm.repeated_passages import pair_slices, repeated_passages
+from adtally.llm.words import SLICE_BYTES
 from corpus_pipeline import cut_repeated_passages
 
 
@@ -40,3 +43,15 @@ def test_passages_hidden_by_partial_sources_are_cut_from_the_corpus(spark, prose
     assert left[13].text.split() == texts[13][:40] + texts[13][100:]
     assert all(left[i].text == rows[i][1] for i in range(13))
     assert all(r.n_chars == len(r.text) for r in left.values())
+
+
+def test_pairs_are_compared_in_slices_that_both_texts_count_for():
+    """Made-up pairs: short texts, each with a long source of its own or all with the same."""
+    rows, long = 64, "word " * (SLICE_BYTES // 40)
+    ids, offsets = pa.array(range(rows)), pa.array([[0]] * rows)
+    texts = [pa.array(["a short text"] * rows), pa.array([long] * rows)]
+    for sources, most in ((ids, 8), (pa.array([7] * rows), rows)):
+        batch = pa.RecordBatch.from_arrays([ids, sources, offsets, *texts], names=list("abcde"))
+        parts = list(pair_slices(batch))
+        assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+        assert most - 1 <= max(p.num_rows for p in parts) <= most + 1
