@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally import model
@@ -14,17 +14,34 @@ from adtally.session import path_exists
 AFTER_THE_END = timedelta(hours=1)
 
 
+def _even_starts(parts: int) -> Column:
+    """Of one topic partition, the first offset of each part, and the offset behind the last part."""
+    size = F.ceil((F.max("offset") - F.min("offset") + 1) / parts)
+    return F.array(*[F.min("offset") + n * size for n in range(parts + 1)])
+
+
+def _starts_by_time(export: DataFrame, parts: int) -> Column:
+    """The same for parts of equal duration."""
+    at, end = F.unix_micros("timestamp"), F.max("offset") + 1
+    first, last = export.agg(F.min(at), F.max(at)).first()
+    cuts = [] if last is None else [first + (last - first) * n // parts for n in range(1, parts)]
+    return F.array(F.min("offset"), *[F.coalesce(F.min(F.when(at >= cut, F.col("offset"))), end) for cut in cuts], end)
+
+
 def replay_in_order(
     export: DataFrame,
     root: str,
     handle: Callable[[DataFrame, int, DataFrame | None], None],
     parts: int,
     stop_after: int | None = None,
+    by_time: bool = False,
 ) -> None:
     """Stream a topic export to ``handle(messages, batch, clock)`` in ``parts`` micro-batches.
 
     The export's files may hold the records in any order and more than once. A part takes an equal range
     of offsets from each partition and reads it in place, so copies of a record always come together.
+    ``by_time`` makes the parts equal in duration instead: a part begins, in each partition, at the first offset
+    stamped at or after the part's start, so late messages come in the part in which they were sent.
     After the last part comes a batch without messages whose clock shows an hour after the last message;
     before, clock is null. The stream's checkpoint under ``root`` remembers the parts that are done: a
     run that was stopped, as ``stop_after`` does after so many parts, goes on behind them when it is called
@@ -33,8 +50,8 @@ def replay_in_order(
     spark: SparkSession = export.sparkSession
     plan = f"{root}/plan"
     if not path_exists(spark, f"{plan}/_SUCCESS"):
-        size = F.ceil((F.max("offset") - F.min("offset") + 1) / parts).alias("size")
-        bounds = export.groupBy("topic", "partition").agg(F.min("offset").alias("first"), size, F.max("timestamp").alias("last"))
+        starts = _starts_by_time(export, parts) if by_time else _even_starts(parts)
+        bounds = export.groupBy("topic", "partition").agg(starts.alias("starts"), F.max("timestamp").alias("last"))
         bounds.coalesce(1).write.parquet(plan)
     partitions = spark.read.parquet(plan)  # one row per topic partition
     done = -1
@@ -43,8 +60,8 @@ def replay_in_order(
         nonlocal done
         part = numbers.agg(F.max("value")).first()[0]
         if part < parts:
-            start = F.col("first") + part * F.col("size")
-            ranges = partitions.select("topic", "partition", start.alias("start"), (start + F.col("size")).alias("stop"))
+            start, stop = (F.col("starts")[n] for n in (part, part + 1))
+            ranges = partitions.select("topic", "partition", start.alias("start"), stop.alias("stop"))
             lowest, highest = ranges.agg(F.min("start"), F.max("stop")).first()
             # The literal bounds reach the scan and skip row groups; the join is exact.
             inside = export.where((F.col("offset") >= F.lit(lowest)) & (F.col("offset") < F.lit(highest)))
