@@ -31,6 +31,7 @@ def _topic(spark, folder, *rows):
     "job,purpose",
     [
         (streams.topic_to_minute_reports, "minute-reports"),
+        (streams.topic_to_collections, "collections"),
     ],
     ids=lambda x: x if isinstance(x, str) else "",
 )
