@@ -32,6 +32,7 @@ def _topic(spark, folder, *rows):
     [
         (streams.topic_to_minute_reports, "minute-reports"),
         (streams.topic_to_collections, "collections"),
+        (streams.restart_without_recount, "restart"),
     ],
     ids=lambda x: x if isinstance(x, str) else "",
 )
