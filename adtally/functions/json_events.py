@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from adtally import model
 
 CORRUPT = "_corrupt"
+NON_SCALAR = "_non_scalar"
 
 # Strict JSON reading: no single quotes and no NaN/Infinity tokens; anything that does not parse
 # lands in the corrupt-record column instead of failing the job.
@@ -122,6 +123,14 @@ def id_text(variant: Column, type_name: Column, text: Column, field: str) -> Col
     )
 
 
+def exact_ids(variants: Column, text: Column) -> Column:
+    """A struct of the six ids as text, and whether any of them is an array or object."""
+    types = {f: json_type(variants[f]) for f in model.EVENT_FIELDS}
+    ids = [id_text(variants[f], types[f], text, f).alias(f) for f in model.EVENT_FIELDS]
+    non_scalar = F.array_contains(F.array(*[F.coalesce(is_non_scalar(t), F.lit(False)) for t in types.values()]), True)
+    return F.struct(*ids, non_scalar.alias(NON_SCALAR))
+
+
 # Uppercase hex escapes that the JSON writer emits for control characters; encoded events use
 # lower-case hex (\u001f), the form a JavaScript producer writes.
 _UPPER_HEX_CONTROL_ESCAPES = ("000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F")

@@ -18,13 +18,6 @@ INVALID = "invalid"
 SKIPPED = "skipped"
 
 
-def _any(conditions: list[Column]) -> Column:
-    out = conditions[0]
-    for c in conditions[1:]:
-        out = out | c
-    return out
-
-
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``status``, ``reason``, ``missing``, ``member_names`` and the six ids to messages.
 
@@ -34,12 +27,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
     Most messages hold only string values and are decoded by a plain string-schema parse; only
     the others are parsed a second time with variant-typed ids, which tells numbers, booleans,
-    nulls, arrays and objects apart. Each step is its own projection so that Catalyst never
-    copies a JSON parse into two places.
+    nulls, arrays and objects apart. Their ids are derived inside one ``transform``: spelled out for
+    each id, the generated method outgrows what the JVM compiles, and every message is then decoded by
+    interpreted bytecode. Each step is its own projection so that Catalyst never copies a JSON parse
+    into two places.
     """
     text = F.col("_text")
     strings = F.col("_strings")
-    variants = F.col("_variants")
+    exact = F.try_element_at("_exact", F.lit(1))
     plain = F.col("_plain")
     df = messages.withColumn("_text", J.message_text(F.col("value")))
     df = df.withColumns(
@@ -49,18 +44,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
             "member_names": J.object_member_names(text),
         }
     )
-    df = df.withColumn(
-        "_variants", F.when(~plain, J.parse_event_variants(text))
-    )
-    df = df.withColumns({f"_type_{f}": J.json_type(variants[f]) for f in model.EVENT_FIELDS})
-    df = df.withColumns(
-        {
-            f: F.when(plain, strings[f]).otherwise(
-                J.id_text(variants[f], F.col(f"_type_{f}"), text, f)
-            )
-            for f in model.EVENT_FIELDS
-        }
-    )
+    df = df.withColumn("_variants", F.when(~plain, F.array(J.parse_event_variants(text))))
+    df = df.withColumn("_exact", F.transform("_variants", lambda variants: J.exact_ids(variants, text)))
+    df = df.withColumns({f: F.when(plain, strings[f]).otherwise(exact[f]) for f in model.EVENT_FIELDS})
 
     skipped = J.is_literal_null(text)
     malformed = (
@@ -72,9 +58,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     unknown = F.coalesce(
         F.exists("member_names", lambda n: ~n.isin(*model.EVENT_FIELDS)), F.lit(False)
     )
-    non_scalar = ~plain & F.coalesce(
-        _any([J.is_non_scalar(F.col(f"_type_{f}")) for f in model.EVENT_FIELDS]), F.lit(False)
-    )
+    non_scalar = ~plain & F.coalesce(exact[J.NON_SCALAR], F.lit(False))
     missing = F.array_compact(
         F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in model.KEYED_FIELDS])
     )
@@ -92,8 +76,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("reason").isNull(), F.lit(VALID))
         .otherwise(F.lit(INVALID)),
     )
-    temp = ["_text", "_plain", "_strings", "_variants", *[f"_type_{f}" for f in model.EVENT_FIELDS]]
-    return df.drop(*temp)
+    return df.drop("_text", "_plain", "_strings", "_variants", "_exact")
 
 
 def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:

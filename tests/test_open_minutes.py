@@ -2,11 +2,13 @@
 
 import datetime as dt
 import glob
+import re
 
 import pytest
 from helpers import spark_rows
 
 from adtally import model
+from adtally.operators import validate as V
 from adtally.plans import streams, topic_reports
 from adtally.session import shared_dir
 from adtally.sources.tables import read_topic_messages
@@ -72,3 +74,9 @@ def test_minutes_are_counted_once_also_when_a_batch_comes_again(spark, tmp_path)
     add(2, (6, 20, EVENT), (7, 200, EVENT))
     assert seen[1:] == [(2, [(1, 2)])]
     assert [r.offset for r in minutes.late().collect()] == [6]
+
+
+def test_decoding_is_small_enough_to_be_compiled(spark, data_dir_small, capsys):
+    V.valid_events(read_topic_messages(spark, data_dir_small), dedupe=False).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer methods
