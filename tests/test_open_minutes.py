@@ -11,6 +11,7 @@ from adtally import model
 from adtally.operators import validate as V
 from adtally.plans import streams, topic_reports
 from adtally.session import shared_dir
+from adtally.sources.replay import replay_in_order
 from adtally.sources.tables import read_topic_messages
 from adtally.streaming.open_minutes import OpenMinutes
 from adtally.streaming.reporting import event_time_counts
@@ -35,6 +36,7 @@ def _topic(spark, folder, *rows):
         (streams.topic_to_minute_reports, "minute-reports"),
         (streams.topic_to_collections, "collections"),
         (streams.restart_without_recount, "restart"),
+        (streams.late_rows_dropped, "late-rows"),
     ],
     ids=lambda x: x if isinstance(x, str) else "",
 )
@@ -76,6 +78,17 @@ def test_minutes_are_counted_once_also_when_a_batch_comes_again(spark, tmp_path)
     assert [r.offset for r in minutes.late().collect()] == [6]
 
 
+def test_parts_of_equal_duration_begin_at_the_first_record_behind_their_start(spark, tmp_path):
+    rows = [(offset, seconds, EVENT) for offset, seconds in enumerate([0, 10, 60, 20, 100, 50])]
+    export, parts = read_topic_messages(spark, _topic(spark, tmp_path, *rows)), []
+
+    def handle(messages, batch, clock):
+        parts.append(sorted(r.offset for r in messages.select("offset").collect()))
+
+    replay_in_order(export, str(tmp_path / "run"), handle, parts=2, by_time=True)
+    assert parts == [[0, 1], [2, 3, 4, 5], []]
+
+
 def test_decoding_is_small_enough_to_be_compiled(spark, data_dir_small, capsys):
     V.valid_events(read_topic_messages(spark, data_dir_small), dedupe=False).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
